@@ -11,7 +11,8 @@ them (``J.Flacco``). Both map to ``j.flacco``. Rules, the first that applies win
    both without outer dots.
 4. Otherwise the trimmed, lower-cased name, suffix included.
 
-An empty initial (``.Smith``) gives a null key. Built from native expressions only.
+An empty initial (``.Smith``) gives a null key. The key is one native SQL expression
+(a higher-order ``aggregate`` finds the last non-suffix token); there is no UDF.
 """
 
 from __future__ import annotations
@@ -22,42 +23,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelwright.config import NAME_SUFFIXES
-from panelwright.functions.numerals import trim_ws
-
-
-def _strip_dots(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\.+|\.+$", "")
-
-
-def name_key(c: str | Column, suffixes: Sequence[str] = NAME_SUFFIXES) -> Column:
-    """Column expression for the linkage key of a name column."""
-    raw = F.col(c) if isinstance(c, str) else c
-    t = F.lower(trim_ws(raw))
-
-    # Rule 2: dotted form without a space character.
-    first_dot = F.instr(t, ".")
-    dotted = F.when(
-        first_dot > 1,
-        F.concat(F.substring(t, 1, 1), F.lit("."), F.substring(t, first_dot + 1, 1 << 30)),
-    )
-
-    # Rule 3: tokens with trailing suffixes removed.
-    tokens = F.split(t, r"\s+")
-    suffix_list = F.array(*[F.lit(s) for s in suffixes])
-    # Position of the last token that is not a suffix (0 when every token is one).
-    keep = F.aggregate(
-        F.sequence(F.lit(1), F.size(tokens)),
-        F.lit(0),
-        lambda acc, i: F.when(
-            F.array_contains(suffix_list, _strip_dots(F.element_at(tokens, i))), acc
-        ).otherwise(i),
-    )
-    initial = F.substring(_strip_dots(F.element_at(tokens, 1)), 1, 1)
-    last = _strip_dots(F.element_at(tokens, F.greatest(keep, F.lit(1))))
-    spaced = F.when(
-        keep >= 2,
-        F.when(initial != "", F.concat(initial, F.lit("."), last)),
-    ).otherwise(t)
-
-    is_dotted = t.contains(".") & ~t.contains(" ")
-    return F.when(raw.isNull(), F.lit(None).cast("string")).when(is_dotted, dotted).otherwise(spaced)
+from panelwright.functions.numerals import ident, trim_ws_sql
+
+
+def _strip_dots(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[.]+|[.]+$', '')"
+
+
+def name_key_sql(expr: str, suffixes: Sequence[str] = NAME_SUFFIXES) -> str:
+    """SQL text for the linkage key of the name expression ``expr``."""
+    t = f"lower({trim_ws_sql(expr)})"
+    dot = f"instr({t}, '.')"
+    dotted = f"CASE WHEN {dot} > 1 THEN concat(substr({t}, 1, 1), '.', substr({t}, {dot} + 1)) END"
+    tokens = f"split({t}, '\\\\s+')"
+    suffix_list = "array(" + ", ".join(f"'{s}'" for s in suffixes) + ")"
+    keep = (f"aggregate(sequence(1, size({tokens})), 0, (acc, i) -> "
+            f"CASE WHEN array_contains({suffix_list}, {_strip_dots(f'element_at({tokens}, i)')}) "
+            f"THEN acc ELSE i END)")
+    initial = f"substr({_strip_dots(f'element_at({tokens}, 1)')}, 1, 1)"
+    last = _strip_dots(f"element_at({tokens}, greatest({keep}, 1))")
+    spaced = (f"CASE WHEN {keep} >= 2 THEN "
+              f"CASE WHEN {initial} != '' THEN concat({initial}, '.', {last}) END "
+              f"ELSE {t} END")
+    return (f"CASE WHEN {expr} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN {dot} > 0 AND instr({t}, ' ') = 0 THEN {dotted} "
+            f"ELSE {spaced} END")
+
+
+def name_key(name: str, suffixes: Sequence[str] = NAME_SUFFIXES) -> Column:
+    """Column expression for the linkage key of the name column ``name``."""
+    return F.expr(name_key_sql(ident(name), suffixes))

@@ -4,6 +4,9 @@ Stat files hold numbers as text with junk mixed in (``1,234``, ``12.5%``, ``1d``
 A value counts as a number only when its trimmed text is a plain decimal numeral with
 an optional sign, fraction and exponent. ``try_cast`` alone is not enough, because it
 accepts ``1d`` and ``2f`` as numbers, so the text is matched against a pattern first.
+
+Expressions are built as SQL text (``*_sql``) and parsed once on the JVM; a wide table
+then costs one call per column instead of one per operator.
 """
 
 from __future__ import annotations
@@ -12,29 +15,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent. Written without backslashes so it reads the same in
+# Python, Spark SQL and DuckDB literals.
+NUMERAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
 
-_INF = float("inf")
+def trim_ws_sql(expr: str) -> str:
+    """SQL text that strips leading and trailing white space, tabs included."""
+    return f"regexp_replace({expr}, '^\\\\s+|\\\\s+$', '')"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def numeral_sql(expr: str) -> str:
+    """SQL text parsing ``expr`` by the numeral rule; junk and overflow give null."""
+    t = trim_ws_sql(expr)
+    v = f"CASE WHEN {t} RLIKE '{NUMERAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
+    return f"CAST(CASE WHEN abs({v}) != double('inf') THEN {v} END AS DOUBLE)"
 
 
-def trim_ws(c: str | Column) -> Column:
+def trim_ws(name: str) -> Column:
     """Strip leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.expr(trim_ws_sql(ident(name)))
 
 
 def nan_to_null(c: str | Column) -> Column:
     """Map NaN to null so that averages and comparisons skip it."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    c = F.col(c) if isinstance(c, str) else c
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def numeral(c: str | Column) -> Column:
-    """Parse text as a double by the numeral rule; anything else, or an overflow, is null."""
-    text = trim_ws(c)
-    value = F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) != F.lit(_INF), value).cast("double")
+def numeral(name: str) -> Column:
+    """Parse the text column ``name`` as a double by the numeral rule."""
+    return F.expr(numeral_sql(ident(name)))

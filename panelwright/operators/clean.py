@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.config import ADVANCED_PASSING, PASSING, PLAYS, RUSHING, PlaySpec, SeasonTableSpec
-from panelwright.functions.numerals import nan_to_null, numeral
-from panelwright.functions.records import record_part
+from panelwright.functions.numerals import ident, nan_to_null, numeral_sql
+from panelwright.functions.records import record_part_sql
 
 
 def _q(name: str) -> str:
@@ -48,15 +48,16 @@ def prefer_total_row(df: DataFrame, keys: Sequence[str] = ("pfr_id", "season"),
 def coerce_numeric(df: DataFrame, exclude: Iterable[str]) -> DataFrame:
     """Parse every column outside ``exclude`` with the numeral rule (junk becomes null)."""
     keep = set(exclude)
-    return df.select(*[
-        F.col(_q(c)) if c in keep else numeral(F.col(_q(c))).alias(c) for c in df.columns
+    return df.selectExpr(*[
+        ident(c) if c in keep else f"{numeral_sql(ident(c))} AS {ident(c)}" for c in df.columns
     ])
 
 
 def split_record(df: DataFrame, col: str = "qbrec",
                  names: Sequence[str] = ("wins", "losses", "ties"), sep: str = "-") -> DataFrame:
     """Add one number per part of a ``W-L-T`` record; missing or bad parts are 0."""
-    return df.withColumns({n: record_part(col, i, sep) for i, n in enumerate(names)})
+    return df.selectExpr("*", *[f"{record_part_sql(ident(col), i, sep)} AS {ident(n)}"
+                                for i, n in enumerate(names)])
 
 
 def fill_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -97,19 +98,17 @@ def clean_season_table(df: DataFrame, spec: SeasonTableSpec) -> DataFrame:
     out = drop_repeated_headers(df)
     out = filter_category(out, spec.category_col, spec.category)
     out = prefer_total_row(out, (spec.entity_col, "season"), spec.team_col, spec.total_markers)
-    record_cols: list[str] = []
-    if spec.record_col is not None and spec.record_col in out.columns:
-        out = split_record(out, spec.record_col, spec.record_parts)
-        record_cols = list(spec.record_parts)
-    text = [c for c in spec.text_cols if c in out.columns]
-    numeric = [c for c in out.columns
-               if c not in text and c != "season" and c not in record_cols
-               and c != spec.record_col and c not in spec.drop_cols]
-    out = out.select(
-        F.col("season").cast("int").alias("season"),
-        *[F.col(_q(c)) for c in text],
-        *[numeral(F.col(_q(c))).alias(c) for c in numeric],
-        *[F.col(c) for c in record_cols],
+    columns = out.columns
+    record = spec.record_col if spec.record_col in columns else None
+    record_cols = list(spec.record_parts) if record else []
+    text = [c for c in spec.text_cols if c in columns]
+    numeric = [c for c in columns
+               if c not in text and c != "season" and c != record and c not in spec.drop_cols]
+    out = out.selectExpr(
+        "CAST(season AS INT) AS season",
+        *[ident(c) for c in text],
+        *[f"{numeral_sql(ident(c))} AS {ident(c)}" for c in numeric],
+        *[f"{record_part_sql(ident(record), i)} AS {ident(n)}" for i, n in enumerate(record_cols)],
     )
     out = fill_zero(out, spec.zero_fill)
     out = filter_min_volume(out, spec.volume_col, spec.min_volume)
@@ -136,10 +135,10 @@ def parse_pass_numbers(df: DataFrame, text_cols: Sequence[str] = ("player", "tea
     """Raw passing lines of every position with their numeric text parsed strictly to doubles."""
     out = drop_repeated_headers(df)
     numeric = [c for c in out.columns if c not in text_cols and c not in skip and c != "season"]
-    return out.select(
-        F.col("season").cast("int").alias("season"),
-        *[F.col(c) for c in text_cols],
-        *[numeral(F.col(_q(c))).alias(c) for c in numeric],
+    return out.selectExpr(
+        "CAST(season AS INT) AS season",
+        *[ident(c) for c in text_cols],
+        *[f"{numeral_sql(ident(c))} AS {ident(c)}" for c in numeric],
     )
 
 

@@ -124,3 +124,29 @@ def history_features(df: DataFrame, stat: str, entity: str, period: str = "seaso
     if 2 in windows and 3 in windows:
         out = warmup_short_window(out, [("trend_3yr", "trend_2yr"), ("std_3yr", "std_2yr")])
     return out
+
+
+# SQL-text forms of the same window expressions, for wide tables: a feature table with
+# a hundred window columns is then built in one ``selectExpr`` call.
+
+def window_sql(entity: str, period: str = "season", tie_break: Sequence[str] = ()) -> str:
+    """``PARTITION BY entity ORDER BY period, tie_break...`` as SQL text."""
+    order = ", ".join(f"`{c}`" for c in [period, *tie_break])
+    return f"PARTITION BY `{entity}` ORDER BY {order}"
+
+
+def lagged_mean_sql(stat: str, w: str, n: int) -> str:
+    return f"avg(`{stat}`) OVER ({w} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+def lagged_std_sql(stat: str, w: str, n: int) -> str:
+    return f"stddev_samp(`{stat}`) OVER ({w} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+def lagged_slope_sql(stat: str, w: str, n: int) -> str:
+    """Least-squares slope of the previous ``n`` values as a weighted sum of lags."""
+    centre = (n + 1) / 2.0
+    denom = sum((i - centre) ** 2 for i in range(1, n + 1))
+    terms = [f"lag(`{stat}`, {n - i + 1}) OVER ({w}) * {((i - centre) / denom)!r}D"
+             for i in range(1, n + 1)]
+    return "(" + " + ".join(terms) + ")"

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for the jobs, used by the tests to check them."""
+
+QUERY_SQL: dict[str, str] = {}
