@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 def entity_window(entity: str = "pfr_id", period: str = "season",
                   tie_break: Sequence[str] = ()) -> WindowSpec:
     """Rows of one entity in period order; ``tie_break`` orders rows of the same period."""
-    return Window.partitionBy(entity).orderBy(F.col(period), *[F.col(c) for c in tie_break])
+    return Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in [period, *tie_break]])
 
 
 def lagged_frame(w: WindowSpec, n: int) -> WindowSpec:
@@ -131,7 +131,7 @@ def history_features(df: DataFrame, stat: str, entity: str, period: str = "seaso
 
 def window_sql(entity: str, period: str = "season", tie_break: Sequence[str] = ()) -> str:
     """``PARTITION BY entity ORDER BY period, tie_break...`` as SQL text."""
-    order = ", ".join(f"`{c}`" for c in [period, *tie_break])
+    order = ", ".join(f"`{c}` ASC NULLS FIRST" for c in [period, *tie_break])
     return f"PARTITION BY `{entity}` ORDER BY {order}"
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators.clean import drop_repeated_headers
+from panelwright.operators.features import tie_break_columns
+from panelwright.operators.history import entity_window
 
 
 def aging_curve(panel: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def season_over_season_change(panel: DataFrame, stats: Sequence[str] = ("yds", "
                               entity: str = "pfr_id") -> DataFrame:
     """Change of each stat from the entity's previous panel row (skipped seasons allowed)."""
     df = panel.where(F.col(entity).isNotNull())
-    w = Window.partitionBy(entity).orderBy("season", "team", F.xxhash64(*[F.col(f"`{c}`") for c in panel.columns]))
+    w = entity_window(entity, "season", tie_break_columns(panel.columns))
     out = df.select(
         "season", entity, F.lag("season").over(w).alias("prev_season"),
         *[(F.col(s) - F.lag(s).over(w)).alias(f"delta_{s}") for s in stats],
