@@ -25,15 +25,17 @@ def latest_play_versions(plays: DataFrame, key: Sequence[str] = PLAY_KEY,
                          version_col: str = "loaded_at") -> DataFrame:
     """One row per play: the row with the latest ``loaded_at``, all columns as given.
 
-    A hash aggregate with ``max_by`` over the whole row: map-side partial aggregation
-    keeps one candidate per key and task, and no sort is needed. Merging a later batch
-    into this result gives the same as running over all rows together.
+    A hash aggregate of ``max(struct(loaded_at, other columns...))``: the latest load
+    wins, and rows tied on it are decided by their other columns in order (a value beats
+    a null), so the choice is deterministic. Map-side partial aggregation keeps one
+    candidate per key and task, and no sort is needed. Merging a later batch into this
+    result gives the same as running over all rows together.
     """
     cols = plays.columns
-    others = [c for c in cols if c not in key]
-    best = F.max_by(F.struct(*[F.col(_q(c)) for c in others]), F.col(version_col))
+    others = [c for c in cols if c not in key and c != version_col]
+    best = F.max(F.struct(F.col(_q(version_col)), *[F.col(_q(c)) for c in others]))
     return (plays.groupBy(*key).agg(best.alias("__row"))
-                 .select(*[F.col(k) if k in key else F.col(f"__row.{k}").alias(k) for k in cols]))
+                 .select(*[F.col(k) if k in key else F.col(f"__row.`{k}`").alias(k) for k in cols]))
 
 
 def upsert_latest_versions(spark: SparkSession, batch: DataFrame, table_root: str,

@@ -311,9 +311,15 @@ QUERY_BODIES["late_plays_report"] = (
     "max(epoch_us(loaded_at) - epoch_us(snap_ts)) / 86400000000.0 AS max_delay_days "
     "FROM plays GROUP BY season, file_year")
 
+_PLAY_COLUMNS = ("play_id", "game_id", "season", "week", "file_year", "posteam", "defteam", "qtr", "down",
+                 "play_type", "qb_dropback", "passer_player_id", "passer_player_name", "qb_epa", "cpoe",
+                 "air_yards", "yards_gained", "was_pressure", "time_to_throw", "play_desc", "snap_ts", "loaded_at")
+_LATEST_ORDER = ", ".join(["loaded_at DESC NULLS LAST"] + [
+    f"{q(c)} DESC NULLS LAST" for c in _PLAY_COLUMNS if c not in ("game_id", "play_id", "loaded_at")])
+
 QUERY_BODIES["latest_play_versions"] = (
     "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY game_id, play_id "
-    "ORDER BY loaded_at DESC) AS __rn FROM plays) WHERE __rn = 1")
+    f"ORDER BY {_LATEST_ORDER}) AS __rn FROM plays) WHERE __rn = 1")
 QUERY_BODIES["stream_latest_play_versions"] = QUERY_BODIES["latest_play_versions"]
 
 QUERY_BODIES["top_passers_by_epa"] = (
