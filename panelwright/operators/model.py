@@ -101,7 +101,9 @@ def project_next_season(features: DataFrame, spec: FeatureSpec = FEATURES,
                 scored.unpersist()
         model, means = _fit(labelled.where(F.col(spec.period_col) < latest), cols, reg)
     if model is None or share == 0.0:
-        pred = out_rows.withColumn("predicted_yds", F.col("yds").cast("double"))
+        fallback = features.agg(F.avg("yds")).head()[0] if not means else means.get("yds")
+        pred = out_rows.withColumn("predicted_yds",
+                                   F.coalesce(F.col("yds").cast("double"), F.lit(fallback).cast("double")))
     else:
         pred = _predict(model, means, out_rows, cols, share)
     return pred.select(spec.period_col, spec.entity_col, "player", F.col("predicted_yds").cast("double"))
