@@ -38,26 +38,31 @@ def numeric_columns(df: DataFrame, include_boolean: bool = False) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
 
 
-def _finding(check: str, subject: str, value: str, fatal: bool, keep: str = "true") -> str:
-    """SQL text of one report row; ``value`` and ``keep`` are aggregate expressions."""
-    return (f"named_struct('check', {_lit(check)}, 'subject', {_lit(subject)}, "
-            f"'value', CAST({value} AS DOUBLE), 'fatal', {str(fatal).lower()}, 'keep', {keep})")
+def long_form(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and listed column: ``ids..., column_name, v, is_null``.
+
+    ``v`` is the value as a double (null for text columns). Per-column checks then run
+    as one small aggregate grouped by ``column_name`` instead of one very wide aggregate
+    whose generated code grows with the number of columns.
+    """
+    numeric = set(numeric_columns(df, include_boolean=True))
+    items = []
+    for c in cols:
+        v = f"CAST({ident(c)} AS DOUBLE)" if c in numeric else "CAST(NULL AS DOUBLE)"
+        items.append(f"named_struct('column_name', {_lit(c)}, 'v', {v}, 'is_null', {ident(c)} IS NULL)")
+    return df.selectExpr(*[ident(i) for i in ids], "inline(array(" + ", ".join(items) + "))")
 
 
-def _report(df: DataFrame, findings: list[str]) -> DataFrame:
-    """Evaluate finding expressions in one aggregate and keep the rows marked ``keep``."""
-    if not findings:
-        return df.sparkSession.createDataFrame([], "check STRING, subject STRING, value DOUBLE, fatal BOOLEAN")
-    agg = df.agg(F.expr("array(" + ", ".join(findings) + ")").alias("r"))
-    return agg.selectExpr("inline(r)").where("keep").drop("keep")
+def _in(names: Sequence[str]) -> str:
+    return "column_name IN (" + ", ".join(_lit(n) for n in names) + ")" if names else "false"
 
 
-def _per_column(df: DataFrame, items: list[tuple[str, str]], name: str, value: str) -> DataFrame:
-    """One row ``(column_name, value)`` per ``(column, aggregate SQL)`` from a single aggregate."""
-    if not items:
+def _per_column(df: DataFrame, cols: Sequence[str], name: str, agg_sql: str,
+                ids: Sequence[str] = ()) -> DataFrame:
+    """``(column_name, name)`` per listed column, ``agg_sql`` aggregated over the long form."""
+    if not cols:
         return df.sparkSession.createDataFrame([], f"column_name STRING, {name} BIGINT")
-    structs = [f"named_struct('column_name', {_lit(c)}, {_lit(name)}, {agg})" for c, agg in items]
-    return df.agg(F.expr("array(" + ", ".join(structs) + ")").alias("r")).selectExpr("inline(r)")
+    return long_form(df, cols, ids).groupBy("column_name").agg(F.expr(agg_sql).alias(name))
 
 
 # --------------------------------------------------------------------------- panel
@@ -86,9 +91,8 @@ def audit_duplicate_keys(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> Dat
 
 def audit_null_rates(df: DataFrame) -> DataFrame:
     """Null percentage of every column that has at least one null."""
-    items = [(c, f"count_if({ident(c)} IS NULL) * 100D / count(1)") for c in df.columns]
-    return (_per_column(df, items, "null_pct", "DOUBLE").where(F.col("null_pct") > 0)
-            .select("column_name", F.col("null_pct").cast("double").alias("null_pct")))
+    return (_per_column(df, df.columns, "null_pct", "count_if(is_null) * 100D / count(1)")
+            .where(F.col("null_pct") > 0))
 
 
 def percent_columns(df: DataFrame, pattern: str = "pct") -> list[str]:
@@ -125,23 +129,31 @@ def audit_match_rate(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> DataFra
 def validate_panel(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> DataFrame:
     """Every panel finding in report form; duplicate keys are the fatal ones.
 
-    Three aggregates over the panel: one row of per-column counts, counts per season and
-    counts per key. Each finding is computed; none stops another.
+    Three aggregates over the panel: per-column counts over its long form, counts per
+    season and counts per key. Each finding is computed; none stops another.
     """
-    findings = [_finding("total_rows", "", "count(1)", False)]
-    for c in df.columns:
-        nulls = f"count_if({ident(c)} IS NULL)"
-        findings.append(_finding("null_rate", c, f"{nulls} * 100D / count(1)", False, f"{nulls} > 0"))
-    for c in percent_columns(df, spec.pct_pattern):
-        bad = f"count_if(NOT {ident(c)} BETWEEN {spec.pct_lo} AND {spec.pct_hi})"
-        findings.append(_finding("percent_range", c, bad, False, f"{bad} > 0"))
-    if spec.metric_col in df.columns:
-        m = ident(spec.metric_col)
-        bad = f"count_if(NOT {m} BETWEEN {spec.metric_lo} AND {spec.metric_hi})"
-        findings.append(_finding("epa_range", spec.metric_col, bad, False, f"{bad} > 0"))
-        findings.append(_finding("unmatched", "",
-                                 f"try_divide((count(1) - count({m})) * 100D, count(1))", False))
-    per_row = _report(df, findings)
+    cols = df.columns
+    pct = percent_columns(df, spec.pct_pattern)
+    metric = spec.metric_col if spec.metric_col in cols else None
+    per_col = long_form(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr("count_if(is_null)").alias("n_null"),
+        F.expr(f"count_if(NOT v BETWEEN {spec.pct_lo} AND {spec.pct_hi})").alias("n_pct"),
+        F.expr(f"count_if(NOT v BETWEEN {spec.metric_lo} AND {spec.metric_hi})").alias("n_metric"),
+    )
+    metric_name = _lit(metric or "")
+    findings = [
+        _finding_row("null_rate", "column_name", "n_null * 100D / n", False, "n_null > 0"),
+        _finding_row("percent_range", "column_name", "n_pct", False, f"{_in(pct)} AND n_pct > 0"),
+        _finding_row("epa_range", "column_name", "n_metric", False,
+                     f"column_name = {metric_name} AND n_metric > 0" if metric else "false"),
+    ]
+    per_row = per_col.selectExpr("inline(array(" + ", ".join(findings) + "))").where("keep").drop("keep")
+    overall = [_finding_row("total_rows", "''", "n", False, "true")]
+    if metric:
+        overall.append(_finding_row("unmatched", "''", "try_divide((n - n_metric) * 100D, n)", False, "true"))
+    totals = df.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(metric) if metric else F.lit(1)).alias("n_metric"))
+    per_row = totals.selectExpr("inline(array(" + ", ".join(overall) + "))").drop("keep").unionByName(per_row)
 
     p = ident(spec.period_col)
     seasons = (df.groupBy(spec.period_col).agg(F.count(F.lit(1)).alias("n"))
@@ -155,6 +167,12 @@ def validate_panel(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> DataFrame
     return per_row.unionByName(seasons).unionByName(keys)
 
 
+def _finding_row(check: str, subject: str, value: str, fatal: bool, keep: str) -> str:
+    """SQL text of one report row built from columns of a per-column aggregate."""
+    return (f"named_struct('check', {_lit(check)}, 'subject', CAST({subject} AS STRING), "
+            f"'value', CAST({value} AS DOUBLE), 'fatal', {str(fatal).lower()}, 'keep', {keep})")
+
+
 # ------------------------------------------------------------------ feature table
 
 def _rolling_present(df: DataFrame, spec: FeatureSpec) -> list[str]:
@@ -167,26 +185,24 @@ def _history_present(df: DataFrame, spec: FeatureSpec) -> list[str]:
     return [c for c in rolling + trend + std if c in df.columns]
 
 
-def _is_inf(c: str) -> str:
-    return f"abs(CAST({ident(c)} AS DOUBLE)) = double('inf')"
-
-
 def audit_first_season_nulls(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
     """Per rolling column: rows on a first season where it holds a value (fatal when any)."""
-    items = [(c, f"count_if(experience = 1 AND {ident(c)} IS NOT NULL)") for c in _rolling_present(df, spec)]
-    return _per_column(df, items, "n_violations", "BIGINT").withColumn("fatal", F.col("n_violations") > 0)
+    out = _per_column(df, _rolling_present(df, spec), "n_violations",
+                      "count_if(experience = 1 AND NOT is_null)", ids=["experience"])
+    return out.withColumn("fatal", F.col("n_violations") > 0)
 
 
 def audit_history_complete(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
     """Per rolling, trend and volatility column: rows after the first season where it is null."""
-    items = [(c, f"count_if(experience > 1 AND {ident(c)} IS NULL)") for c in _history_present(df, spec)]
-    return _per_column(df, items, "n_missing", "BIGINT").withColumn("fatal", F.col("n_missing") > 0)
+    out = _per_column(df, _history_present(df, spec), "n_missing",
+                      "count_if(experience > 1 AND is_null)", ids=["experience"])
+    return out.withColumn("fatal", F.col("n_missing") > 0)
 
 
 def audit_infinite(df: DataFrame) -> DataFrame:
     """Per numeric column (booleans excluded): rows holding plus or minus infinity."""
-    items = [(c, f"count_if({_is_inf(c)})") for c in numeric_columns(df)]
-    return _per_column(df, items, "n_infinite", "BIGINT").withColumn("fatal", F.col("n_infinite") > 0)
+    out = _per_column(df, numeric_columns(df), "n_infinite", "count_if(abs(v) = double('inf'))")
+    return out.withColumn("fatal", F.col("n_infinite") > 0)
 
 
 def audit_target_nulls(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
@@ -205,9 +221,7 @@ def audit_target_nulls(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame
 def feature_summary_stats(df: DataFrame) -> DataFrame:
     """Per numeric column: nulls, infinities, and count, mean, sample stddev, min, max of the
     finite values. One pass over a long (column, value) form."""
-    cols = numeric_columns(df)
-    long = df.selectExpr(*[f"CAST({ident(c)} AS DOUBLE) AS {ident(c)}" for c in cols]).unpivot(
-        [], cols, "column_name", "v")
+    long = long_form(df, numeric_columns(df))
     fin = "CASE WHEN abs(v) != double('inf') THEN v END"
     return long.groupBy("column_name").agg(
         F.expr("count_if(v IS NULL)").alias("n_null"),
@@ -313,28 +327,42 @@ def validate_features(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
     """Every feature-table finding in report form.
 
     Missing targets, first-season values, infinities and incomplete history are fatal;
-    row counts and target null rates are informational.
+    row counts and target null rates are informational. Per-column findings come from
+    one aggregate over the table's long form; the number of distinct seasons is taken
+    in the same aggregate, so no join is needed.
     """
+    spark = df.sparkSession
+    schema = "check STRING, subject STRING, value DOUBLE, fatal BOOLEAN"
     targets = target_columns(spec)
-    findings = [_finding("missing_target", t, "0", True) for t in targets if t not in df.columns]
-    findings.append(_finding("total_rows", "", "count(1)", False))
-    n_seasons = f"count(DISTINCT {ident(spec.period_col)})"
-    for t in [t for t in targets if t in df.columns]:
-        frac = f"try_divide(count_if({ident(t)} IS NULL), count(1))"
-        findings.append(_finding("target_nulls", t, frac, False,
-                                 f"coalesce({frac} > {spec.target_null_slack}D / {n_seasons}, false)"))
-    for c in _rolling_present(df, spec):
-        v = f"count_if(experience = 1 AND {ident(c)} IS NOT NULL)"
-        findings.append(_finding("first_season_value", c, v, True, f"{v} > 0"))
-    for c in numeric_columns(df):
-        v = f"count_if({_is_inf(c)})"
-        findings.append(_finding("infinite", c, v, True, f"{v} > 0"))
-    for c in _history_present(df, spec):
-        v = f"count_if(experience > 1 AND {ident(c)} IS NULL)"
-        findings.append(_finding("history_missing", c, v, True, f"{v} > 0"))
-    per_row = _report(df, findings)
+    missing = spark.createDataFrame([("missing_target", t, 0.0, True) for t in targets if t not in df.columns],
+                                    schema)
+    present = [t for t in targets if t in df.columns]
+    rolling = _rolling_present(df, spec)
+    history = _history_present(df, spec)
+    numeric = numeric_columns(df)
+    cols = list(dict.fromkeys(present + rolling + history + numeric))
     p = ident(spec.period_col)
+    per_col = long_form(df, cols, ids=["experience", spec.period_col]).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr("count_if(is_null)").alias("n_null"),
+        F.expr(f"count(DISTINCT {p})").alias("n_seasons"),
+        F.expr("count_if(experience = 1 AND NOT is_null)").alias("n_first"),
+        F.expr("count_if(experience > 1 AND is_null)").alias("n_later_null"),
+        F.expr("count_if(abs(v) = double('inf'))").alias("n_inf"),
+    )
+    frac = "try_divide(CAST(n_null AS DOUBLE), n)"
+    findings = [
+        _finding_row("target_nulls", "column_name", frac, False,
+                     f"{_in(present)} AND coalesce({frac} > {spec.target_null_slack}D / n_seasons, false)"),
+        _finding_row("first_season_value", "column_name", "n_first", True, f"{_in(rolling)} AND n_first > 0"),
+        _finding_row("infinite", "column_name", "n_inf", True, f"{_in(numeric)} AND n_inf > 0"),
+        _finding_row("history_missing", "column_name", "n_later_null", True,
+                     f"{_in(history)} AND n_later_null > 0"),
+    ]
+    per_row = per_col.selectExpr("inline(array(" + ", ".join(findings) + "))").where("keep").drop("keep")
     seasons = (df.groupBy(spec.period_col).agg(F.count(F.lit(1)).alias("n"))
                  .selectExpr("'season_rows' AS check", f"CAST({p} AS STRING) AS subject",
                              "CAST(n AS DOUBLE) AS value", "false AS fatal"))
-    return per_row.unionByName(seasons)
+    total = df.agg(F.count(F.lit(1)).alias("n")).selectExpr(
+        "'total_rows' AS check", "'' AS subject", "CAST(n AS DOUBLE) AS value", "false AS fatal")
+    return missing.unionByName(total).unionByName(per_row).unionByName(seasons)

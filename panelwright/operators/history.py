@@ -150,3 +150,17 @@ def lagged_slope_sql(stat: str, w: str, n: int) -> str:
     terms = [f"lag(`{stat}`, {n - i + 1}) OVER ({w}) * {((i - centre) / denom)!r}D"
              for i in range(1, n + 1)]
     return "(" + " + ".join(terms) + ")"
+
+
+def keep_labelled_rows(df: DataFrame, col: str = "valid_target") -> DataFrame:
+    """Keep rows with a valid target. Apply after every window: dropped rows still count as
+    history for the rows that stay."""
+    return df.where(F.col(col))
+
+
+def sort_panel(df: DataFrame, keys: Sequence[str] = ("pfr_id", "season"), limit: int | None = None) -> DataFrame:
+    """Order a table by ``keys`` (nulls last) for output, optionally keeping the first rows.
+
+    Use only at the output: a global sort is a range-partitioned shuffle."""
+    out = df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    return out.limit(limit) if limit is not None else out

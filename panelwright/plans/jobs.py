@@ -45,6 +45,12 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return X.build_features(_panel(spark, root))
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that a report reads several times (to the shared checkpoint
+    folder), so its branches read stored rows instead of recomputing the plan each."""
+    return df.checkpoint(eager=True)
+
+
 # ------------------------------------------------------------------ raw season lines
 
 def clean_passing(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +317,7 @@ def audit_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_panel(spark: SparkSession, root: str) -> DataFrame:
     """All panel findings in report form."""
-    return V.validate_panel(_panel(spark, root))
+    return V.validate_panel(_stable(_panel(spark, root)))
 
 
 def rate_features(spark: SparkSession, root: str) -> DataFrame:
@@ -386,7 +392,7 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
     """All feature-table findings in report form."""
-    return V.validate_features(_features(spark, root))
+    return V.validate_features(_stable(_features(spark, root)))
 
 
 def project_next_season(spark: SparkSession, root: str) -> DataFrame:

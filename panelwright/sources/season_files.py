@@ -91,10 +91,16 @@ def scan_season_csv(spark: SparkSession, path_template: str, years: Iterable[int
         frames.append(df)
     if not frames:
         raise ValueError("no years given")
+    return union_seasons(frames).where(~F.col(header_col).eqNullSafe(header_text))
+
+
+def union_seasons(frames: list[DataFrame]) -> DataFrame:
+    """Union yearly tables by column name, keeping duplicates; a column missing in one
+    year is null there."""
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
-    return out.where(~F.col(header_col).eqNullSafe(header_text))
+    return out
 
 
 def scan_play_files(spark: SparkSession, path_template: str, years: Iterable[int],

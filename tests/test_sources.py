@@ -57,3 +57,24 @@ def test_upsert_matches_one_pass_and_replays_cleanly(spark, sf001, scratch):
     want = P.latest_play_versions(plays)
     assert got.count() == want.count() == plays.select("game_id", "play_id").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_feature_job_writes_sorted_csv(spark, scratch):
+    from panels import panel, panel_row
+    from panelwright.plans.training import run_feature_job
+    rows = [panel_row(p, s) for p in ("b", "a") for s in (2020, 2018, 2019)]
+    out = run_feature_job(spark, panel(spark, rows), scratch, 2018, 2020)
+    assert [(r.pfr_id, r.season) for r in out.collect()] == [("a", 2018), ("a", 2019), ("b", 2018), ("b", 2019)]
+    back = SF.read_panel_csv(spark, f"{scratch}/qb_features_2018_2020")
+    assert back.count() == 4 and "dropback_confidence" in back.columns
+
+
+def test_feature_gate_rejects_history_gaps(spark, scratch):
+    import pytest
+    from panels import panel, panel_row
+    from panelwright.plans.panel import QualityGateError
+    from panelwright.plans.training import run_feature_job
+    rows = [panel_row("a", 2018, epa=None), panel_row("a", 2019), panel_row("a", 2020), panel_row("a", 2021)]
+    with pytest.raises(QualityGateError):
+        run_feature_job(spark, panel(spark, rows), scratch, 2018, 2021)
+    assert not os.path.exists(f"{scratch}/qb_features_2018_2021")
