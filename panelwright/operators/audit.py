@@ -83,10 +83,18 @@ def audit_season_counts(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> Data
 
 
 def audit_duplicate_keys(df: DataFrame, spec: PanelGateSpec = PANEL_GATE) -> DataFrame:
-    """Every row whose key (season, player name) appears on two or more rows."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*spec.key_cols))
-    return (df.withColumn("n_rows", n).where(F.col("n_rows") > 1)
-              .select(*spec.key_cols, "pfr_id", "team", "n_rows"))
+    """Every row whose key (season, player name) appears on two or more rows.
+
+    Keys are counted by a partial aggregate and joined back on null-safe keys (a null
+    name is one value), so a heavily repeated key never gathers in one window task.
+    """
+    counts = (df.groupBy(*spec.key_cols).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+                .select(*[F.col(k).alias(f"__k_{k}") for k in spec.key_cols], "n_rows"))
+    cond = None
+    for k in spec.key_cols:
+        term = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = term if cond is None else cond & term
+    return df.join(counts, cond).select(*spec.key_cols, "pfr_id", "team", "n_rows")
 
 
 def audit_null_rates(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.config import ADVANCED_PASSING, PASSING, PLAYS, RUSHING, PlaySpec, SeasonTableSpec
@@ -35,14 +35,22 @@ def prefer_total_row(df: DataFrame, keys: Sequence[str] = ("pfr_id", "season"),
                      col: str = "team", markers: Sequence[str] = ("2TM",)) -> DataFrame:
     """Where a key group has a total row (``col`` in ``markers``), keep only its total rows.
 
-    Groups without a total row keep every row. A null key counts as one value, as
-    window partitioning does. Idempotent.
+    Groups without a total row keep every row; a null key counts as one value. The
+    groups that have a total row are found by a key-only aggregate and joined back on
+    null-safe keys, so a hot group (many copies of one line) can be split by adaptive
+    execution's skew-join handling, which a window partition cannot. Idempotent.
     """
     is_total = F.coalesce(F.col(col).isin(list(markers)), F.lit(False))
-    has_total = F.max(is_total).over(Window.partitionBy(*keys))
-    return (df.withColumns({"__total": is_total, "__has_total": has_total})
-              .where(F.col("__total") == F.col("__has_total"))
-              .drop("__total", "__has_total"))
+    marked = df.withColumn("__total", is_total)
+    totals = (marked.where("__total").select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+              .distinct().withColumn("__has_total", F.lit(True)))
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = term if cond is None else cond & term
+    return (marked.join(totals, cond, "left")
+                  .where(F.col("__total") == F.coalesce(F.col("__has_total"), F.lit(False)))
+                  .drop("__total", "__has_total", *[f"__k_{k}" for k in keys]))
 
 
 def coerce_numeric(df: DataFrame, exclude: Iterable[str]) -> DataFrame:
@@ -83,8 +91,8 @@ def prefix_columns(df: DataFrame, mapping: Iterable[tuple[str, str]]) -> DataFra
 
 
 def drop_null_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is null."""
-    return df.dropna(subset=list(cols))
+    """Drop rows where any of ``cols`` is null (as ``IS NOT NULL`` filters, which reach the scan)."""
+    return df.where(" AND ".join(f"{ident(c)} IS NOT NULL" for c in cols))
 
 
 def clean_season_table(df: DataFrame, spec: SeasonTableSpec) -> DataFrame:
