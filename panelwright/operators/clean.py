@@ -103,8 +103,7 @@ def clean_season_table(df: DataFrame, spec: SeasonTableSpec) -> DataFrame:
     volume threshold applies, and listed columns are dropped, zero-filled and renamed.
     Text columns pass unchanged; repeated lines stay repeated.
     """
-    out = drop_repeated_headers(df)
-    out = filter_category(out, spec.category_col, spec.category)
+    out = df.where(~F.col("player").eqNullSafe("Player") & (F.col(spec.category_col) == spec.category))
     out = prefer_total_row(out, (spec.entity_col, "season"), spec.team_col, spec.total_markers)
     columns = out.columns
     record = spec.record_col if spec.record_col in columns else None
@@ -112,15 +111,22 @@ def clean_season_table(df: DataFrame, spec: SeasonTableSpec) -> DataFrame:
     text = [c for c in spec.text_cols if c in columns]
     numeric = [c for c in columns
                if c not in text and c != "season" and c != record and c not in spec.drop_cols]
+    rename = dict(spec.rename)
+
+    def parsed(c: str) -> str:
+        v = numeral_sql(ident(c))
+        v = f"coalesce({v}, 0D)" if c in spec.zero_fill else v
+        return f"{v} AS {ident(rename.get(c, c))}"
+
+    # Parsing, zero-filling and renaming in one projection; the volume filter on the
+    # parsed value is pushed below it by the optimizer.
     out = out.selectExpr(
         "CAST(season AS INT) AS season",
         *[ident(c) for c in text],
-        *[f"{numeral_sql(ident(c))} AS {ident(c)}" for c in numeric],
+        *[parsed(c) for c in numeric],
         *[f"{record_part_sql(ident(record), i)} AS {ident(n)}" for i, n in enumerate(record_cols)],
     )
-    out = fill_zero(out, spec.zero_fill)
-    out = filter_min_volume(out, spec.volume_col, spec.min_volume)
-    return prefix_columns(out, spec.rename)
+    return filter_min_volume(out, rename.get(spec.volume_col, spec.volume_col), spec.min_volume)
 
 
 def clean_passing(df: DataFrame, spec: SeasonTableSpec = PASSING) -> DataFrame:
