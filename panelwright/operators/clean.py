@@ -17,10 +17,6 @@ from panelwright.functions.numerals import ident, nan_to_null, numeral_sql
 from panelwright.functions.records import record_part_sql
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
 def drop_repeated_headers(df: DataFrame, col: str = "player", header: str = "Player") -> DataFrame:
     """Drop repeated header lines (``col`` equal to its header text); a null ``col`` stays."""
     return df.where(~F.col(col).eqNullSafe(header))

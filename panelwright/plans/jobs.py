@@ -9,7 +9,6 @@ table (``latest_play_versions``) or iterate (``resolve_player_identities``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON
 from panelwright.operators import aggregate as A

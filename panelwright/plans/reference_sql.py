@@ -73,7 +73,6 @@ PANEL_COLUMNS = (
     + [(f"rushing_{c}", "DOUBLE") for c in RUSHING_STATS] + [("fmb", "DOUBLE"), ("passer_player_id", "STRING")]
     + [(c, "DOUBLE") for c in PASSER_STATS[1:-1]] + [("n_dropbacks", "BIGINT")]
 )
-SEASON_COLUMNS = [c for c, _ in PANEL_COLUMNS[:PANEL_COLUMNS.index(("fmb", "DOUBLE")) + 1]]
 
 
 def _rec(i: int) -> str:

@@ -87,12 +87,17 @@ def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = N
 
 
 def commit(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
-           replace: Iterable[object] | None = None) -> int:
+           replace: Iterable[object] | None = None, max_records_per_file: int = 5_000_000) -> int:
     """Write ``df`` and commit it; returns the new commit number.
 
     ``replace=None`` replaces the whole table. Otherwise the listed partition values are
     dropped from the table and the partitions present in ``df`` are put in their place;
     every other partition keeps its files.
+
+    The rows are written from their existing partitioning: every task writes its own
+    files into each partition folder it holds (bounded by ``max_records_per_file``), so a
+    partition value with a large share of the rows, or few partition values, never funnel
+    the write through a few tasks.
     """
     jvm, fs = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
@@ -104,7 +109,7 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
             old_parts.pop(f"{partition_col}={value}", None)
 
     write_id = f"{_DATA}/{number:020d}-{uuid.uuid4().hex}"
-    (df.repartition(partition_col).write.mode("errorifexists")
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(partition_col).parquet(f"{root}/{write_id}"))
     written = {}
     for status in fs.listStatus(Path(f"{root}/{write_id}")):

@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelwright.functions import capped_ratio, name_key, numeral, ratio_with_infinity, record_part

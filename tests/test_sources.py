@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from panelwright.operators import plays as P
 from panelwright.sources import season_files as SF
