@@ -1,11 +1,17 @@
 """Identity clusters: season-table ids and play-by-play ids that name the same person.
 
-Nodes are ``pfr:<pfr_id>`` and ``gsis:<passer_player_id>``; an edge joins two nodes when
-a season row and a passer season share a season and a name key. Components are found
-by distributed min-label propagation: every round each node takes the smallest label
-among itself and its neighbours, until no label changes. Each round is a join and an
-aggregate over the edge list; the driver only reads the number of changed labels.
-The label table is checkpointed each round so lineage stays short.
+Nodes are ``pfr:<pfr_id>`` and ``gsis:<passer_player_id>``; two nodes are joined when a
+season row and a passer season share a season and a name key. Every pfr node and every
+gsis node of one (season, key) group are joined to each other, so instead of emitting
+all those pairs the graph links each node to one hub per group (only groups that hold
+both kinds of node). Edges therefore grow with the rows, not with the square of a
+group's size, and connectivity is the same.
+
+Components are found by distributed min-label propagation: every round each node takes
+the smallest label among itself and its neighbours, until no label changes. Hubs start
+with a label that sorts after every real node, so a component's label is its smallest
+real node. Each round is a join and an aggregate over the edge list; the driver only
+reads whether any label changed. The label table is checkpointed each round.
 """
 
 from __future__ import annotations
@@ -15,19 +21,27 @@ from pyspark.sql import functions as F
 
 from panelwright.operators.link import with_name_key
 
+# Hub labels start with this character, which sorts after the real node prefixes.
+_HUB = "\uffff"
+
 
 def identity_graph(passing: DataFrame, passers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)`` of the identity graph; edges are undirected (both directions)."""
-    s = (with_name_key(passing, "player").where(F.col("pfr_id").isNotNull())
-         .select("season", "name_key", F.concat(F.lit("pfr:"), "pfr_id").alias("a")))
-    p = (with_name_key(passers, "passer_player_name")
-         .select("season", "name_key", F.concat(F.lit("gsis:"), "passer_player_id").alias("b")))
-    pairs = (s.where(F.col("name_key").isNotNull())
-              .join(p.where(F.col("name_key").isNotNull()), ["season", "name_key"])
-              .select("a", "b").distinct())
-    edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    nodes = s.select(F.col("a").alias("node")).unionByName(p.select(F.col("b").alias("node"))).distinct()
+    """``(nodes, edges)``: real nodes plus one hub per linking group; edges both ways."""
+    s = (with_name_key(passing, "player").where(F.col("pfr_id").isNotNull() & F.col("name_key").isNotNull())
+         .select("season", "name_key", F.concat(F.lit("pfr:"), "pfr_id").alias("node")).distinct())
+    p = (with_name_key(passers, "passer_player_name").where(F.col("name_key").isNotNull())
+         .select("season", "name_key", F.concat(F.lit("gsis:"), "passer_player_id").alias("node")).distinct())
+    members = s.withColumn("side", F.lit(0)).unionByName(p.withColumn("side", F.lit(1)))
+    groups = (members.groupBy("season", "name_key").agg(F.count_distinct("side").alias("sides"))
+                     .where("sides = 2").select("season", "name_key"))
+    hub = F.concat(F.lit(_HUB), F.col("season").cast("string"), F.lit("|"), F.col("name_key"))
+    links = members.join(groups, ["season", "name_key"], "left_semi").select(F.col("node"), hub.alias("hub"))
+    edges = links.select(F.col("node").alias("src"), F.col("hub").alias("dst")).unionByName(
+        links.select(F.col("hub").alias("src"), F.col("node").alias("dst")))
+    real = (passing.where(F.col("pfr_id").isNotNull())
+            .select(F.concat(F.lit("pfr:"), "pfr_id").alias("node"))
+            .unionByName(passers.select(F.concat(F.lit("gsis:"), "passer_player_id").alias("node"))))
+    nodes = real.unionByName(links.select(F.col("hub").alias("node"))).distinct()
     return nodes, edges
 
 
@@ -49,8 +63,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def resolve_player_identities(passing: DataFrame, passers: DataFrame) -> DataFrame:
-    """Every node with its component and the component's size."""
+    """Every real node with its component and the component's size (hubs excluded)."""
     nodes, edges = identity_graph(passing, passers)
-    comp = connected_components(nodes, edges)
+    comp = connected_components(nodes, edges).where(~F.col("node").startswith(_HUB))
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(size, "component").select("node", "component", "component_size")

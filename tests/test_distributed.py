@@ -1,6 +1,7 @@
 """Jobs without reference SQL, checked against brute force or their stated bounds."""
 
 from compare import duck
+from panelwright.plans.reference_sql import QUERY_SQL
 from panelwright.operators import identity as I
 from panelwright.plans import jobs
 
@@ -32,14 +33,22 @@ def test_components_small_graph(spark):
     assert got == {n: c for n, (c, _) in want.items()}
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
-    got = {r.node: (r.component, r.component_size) for r in jobs.resolve_player_identities(spark, sf001).collect()}
-    passing = jobs.clean_passing(spark, sf001)
-    passers = jobs.passer_season_stats(spark, sf001)
-    nodes_df, edges_df = I.identity_graph(passing, passers)
-    nodes = [r.node for r in nodes_df.collect()]
-    edges = [(r.src, r.dst) for r in edges_df.collect()]
-    assert got == _union_find(nodes, edges)
+def test_identity_clusters_match_union_find(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_root}/{folder}"
+        got = {r.node: (r.component, r.component_size)
+               for r in jobs.resolve_player_identities(spark, root).collect()}
+        # Brute force: every pfr node and gsis node sharing a season and a name key.
+        con = duck(root)
+        sql = QUERY_SQL["link_by_name"].replace(
+            "SELECT p.season, p.pfr_id", "SELECT p.season AS season_, p.pfr_id", 1)
+        pairs = con.sql(f"SELECT DISTINCT 'pfr:' || pfr_id AS a, 'gsis:' || passer_player_id AS b FROM ({sql}) "
+                        "WHERE pfr_id IS NOT NULL AND passer_player_id IS NOT NULL").fetchall()
+        nodes = {r[0] for r in con.sql("SELECT DISTINCT 'pfr:' || pfr_id FROM (" + QUERY_SQL["clean_passing"]
+                                        + ") WHERE pfr_id IS NOT NULL").fetchall()}
+        nodes |= {r[0] for r in con.sql("SELECT DISTINCT 'gsis:' || passer_player_id FROM ("
+                                         + QUERY_SQL["passer_season_stats"] + ")").fetchall()}
+        assert got == _union_find(sorted(nodes), pairs), folder
 
 
 def test_air_yards_quantiles_within_rank_bounds(spark, sf001):
