@@ -39,15 +39,19 @@ def latest_play_versions(plays: DataFrame, key: Sequence[str] = PLAY_KEY,
 
 
 def upsert_latest_versions(spark: SparkSession, batch: DataFrame, table_root: str,
-                           partition_col: str = "season", key: Sequence[str] = PLAY_KEY,
-                           version_col: str = "loaded_at") -> int:
+                           partition_cols: Sequence[str] = ("season", "week"),
+                           key: Sequence[str] = PLAY_KEY, version_col: str = "loaded_at") -> int:
     """Merge a batch of plays into the keyed play table at ``table_root``.
 
-    Only the partitions (seasons) the batch touches are read, merged and replaced; the
-    new partitions are committed atomically, so a stop leaves the table as before and a
-    rerun of the same batch yields the same table. Returns the commit number.
+    The table is partitioned by season and week, which a play keeps across re-issues (both
+    are part of its game id). Only the partitions the batch touches are read, merged and
+    replaced, so a batch of new plays rewrites a few weeks, not a season. The list of
+    touched partitions is bounded by the schedule. The new partitions are committed
+    atomically: a stop leaves the table as before, and a rerun of the same batch yields
+    the same table. Returns the commit number.
     """
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    cols = list(partition_cols)
+    touched = [tuple(r) for r in batch.select(*cols).distinct().collect()]
     if not touched:
         return 0
     if versioned.exists(spark, table_root):
@@ -55,7 +59,7 @@ def upsert_latest_versions(spark: SparkSession, batch: DataFrame, table_root: st
         merged = latest_play_versions(current.unionByName(batch.select(*current.columns)), key, version_col)
     else:
         merged = latest_play_versions(batch, key, version_col)
-    return versioned.commit(spark, merged, table_root, partition_col, replace=touched)
+    return versioned.commit(spark, merged, table_root, cols, replace=touched)
 
 
 def duplicate_plays_report(plays: DataFrame, key: Sequence[str] = PLAY_KEY) -> DataFrame:

@@ -7,17 +7,17 @@ folder that holds each partition. A commit file is written under a temporary nam
 renamed into place, so readers see the table either as before or as after a write.
 Only the partitions a write names are replaced; the others keep their old files.
 
-Layout under ``root``::
+Layout under ``root`` (partitioned here by season and week)::
 
-    _commits/00000000000000000001.json   {"partition_col": "season", "schema": ..., "parts": {...}}
-    data/<write id>/season=2018/part-....parquet
+    _commits/00000000000000000001.json   {"partition_cols": [...], "schema": ..., "parts": {...}}
+    data/<write id>/season=2018/week=3/part-....parquet
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -61,19 +61,33 @@ def exists(spark: SparkSession, root: str) -> bool:
     return _latest_commit(spark, root) is not None
 
 
+def _cols(partition_cols: str | Sequence[str]) -> list[str]:
+    return [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+
+
+def _key(cols: list[str], value: object) -> str:
+    values = value if isinstance(value, (tuple, list)) else (value,)
+    return "/".join(f"{c}={v}" for c, v in zip(cols, values))
+
+
 def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = None) -> DataFrame:
-    """The committed table, optionally only some partition values; raises if none exists."""
+    """The committed table, optionally only some partitions; raises if none exists.
+
+    ``partitions`` lists partition values: plain values for one partition column, tuples
+    for several.
+    """
     found = _latest_commit(spark, root)
     if found is None:
         raise FileNotFoundError(f"no committed table at {root}")
     _, commit = found
     schema = T.StructType.fromJson(commit["schema"])
-    pcol = commit["partition_col"]
-    wanted = None if partitions is None else {f"{pcol}={p}" for p in partitions}
+    cols = commit["partition_cols"]
+    wanted = None if partitions is None else {_key(cols, p) for p in partitions}
     by_write: dict[str, list[str]] = {}
     for part, folder in sorted(commit["parts"].items()):
         if wanted is None or part in wanted:
-            by_write.setdefault(folder.rsplit("/", 1)[0], []).append(f"{root}/{folder}")
+            base = folder[: len(folder) - len(part) - 1]
+            by_write.setdefault(base, []).append(f"{root}/{folder}")
     if not by_write:
         return spark.createDataFrame([], schema)
     frames = [
@@ -86,13 +100,14 @@ def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = N
     return out.select(*[f"`{f.name}`" for f in schema.fields])
 
 
-def commit(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
+def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str | Sequence[str],
            replace: Iterable[object] | None = None, max_records_per_file: int = 5_000_000) -> int:
     """Write ``df`` and commit it; returns the new commit number.
 
-    ``replace=None`` replaces the whole table. Otherwise the listed partition values are
-    dropped from the table and the partitions present in ``df`` are put in their place;
-    every other partition keeps its files.
+    ``replace=None`` replaces the whole table. Otherwise the listed partitions (values,
+    or tuples of values for several partition columns) are dropped from the table and the
+    partitions present in ``df`` are put in their place; every other partition keeps its
+    files.
 
     The rows are written from their existing partitioning: every task writes its own
     files into each partition folder it holds (bounded by ``max_records_per_file``), so a
@@ -103,22 +118,31 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_col: str,
     Path = jvm.org.apache.hadoop.fs.Path
     found = _latest_commit(spark, root)
     number = 1 if found is None else found[0] + 1
+    cols = _cols(partition_cols)
+    if found is not None and found[1]["partition_cols"] != cols:
+        raise ValueError(f"{root} is partitioned by {found[1]['partition_cols']}, not {cols}")
     old_parts = {} if found is None or replace is None else dict(found[1]["parts"])
     if replace is not None:
         for value in replace:
-            old_parts.pop(f"{partition_col}={value}", None)
+            old_parts.pop(_key(cols, value), None)
 
     write_id = f"{_DATA}/{number:020d}-{uuid.uuid4().hex}"
     (df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
-       .partitionBy(partition_col).parquet(f"{root}/{write_id}"))
-    written = {}
-    for status in fs.listStatus(Path(f"{root}/{write_id}")):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{partition_col}="):
-            written[name] = f"{write_id}/{name}"
+       .partitionBy(*cols).parquet(f"{root}/{write_id}"))
+    # Partition folders nest one level per partition column.
+    level = [""]
+    for c in cols:
+        nxt = []
+        for prefix in level:
+            for status in fs.listStatus(Path(f"{root}/{write_id}/{prefix}".rstrip("/"))):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{c}="):
+                    nxt.append(f"{prefix}{name}/")
+        level = nxt
+    written = {prefix.rstrip("/"): f"{write_id}/{prefix.rstrip('/')}" for prefix in level}
     parts = {**old_parts, **written}
 
-    body = json.dumps({"partition_col": partition_col, "schema": df.schema.jsonValue(),
+    body = json.dumps({"partition_cols": cols, "schema": df.schema.jsonValue(),
                        "parts": parts}, sort_keys=True)
     fs.mkdirs(Path(f"{root}/{_COMMITS}"))
     tmp = Path(f"{root}/{_COMMITS}/.{number:020d}.{uuid.uuid4().hex}.tmp")
