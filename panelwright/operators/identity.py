@@ -7,11 +7,12 @@ all those pairs the graph links each node to one hub per group (only groups that
 both kinds of node). Edges therefore grow with the rows, not with the square of a
 group's size, and connectivity is the same.
 
-Components are found by distributed min-label propagation: every round each node takes
-the smallest label among itself and its neighbours, until no label changes. Hubs start
-with a label that sorts after every real node, so a component's label is its smallest
-real node. Each round is a join and an aggregate over the edge list; the driver only
-reads whether any label changed. The label table is checkpointed each round.
+Components are found by distributed min-label propagation with pointer jumping: every
+round each node takes the smallest label among itself and its neighbours, then that
+label's own label, until no label changes. Hubs start with a label that sorts after
+every real node, so a component's label is its smallest real node. Each round is a few
+joins and an aggregate over the edge list; the driver only reads whether any label
+changed. Labels are cached per round and checkpointed every few rounds.
 """
 
 from __future__ import annotations
@@ -45,20 +46,38 @@ def identity_graph(passing: DataFrame, passers: DataFrame) -> tuple[DataFrame, D
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` where component is the smallest node text of its component."""
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
+                         checkpoint_every: int = 4) -> DataFrame:
+    """``node, component`` where component is the smallest label in the node's component.
+
+    Each round a node takes the smallest label among itself and its neighbours, then the
+    label of that label (pointer jumping), which shortens long chains quickly. Rounds are
+    cached and checkpointed every ``checkpoint_every`` rounds to bound lineage.
+    """
     edges = edges.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nbr = (edges.join(labels, edges.dst == labels.node)
-                    .groupBy(edges.src.alias("node")).agg(F.min("component").alias("nbr")))
-        new = (labels.join(nbr, "node", "left")
-                     .select("node", F.least("component", F.coalesce("nbr", "component")).alias("component"),
-                             (F.coalesce(F.col("nbr") < F.col("component"), F.lit(False))).alias("changed")))
-        new = new.checkpoint(eager=True)
-        if new.where("changed").limit(1).count() == 0:
-            return new.select("node", "component")
-        labels = new.select("node", "component")
+    kept = []
+    for round_no in range(1, max_rounds + 1):
+        nbr = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
+                    .groupBy(F.col("src").alias("node")).agg(F.min("component").alias("nbr")))
+        step = (labels.join(nbr, "node", "left")
+                      .select("node", F.col("component").alias("__old"),
+                              F.least("component", F.coalesce("nbr", "component")).alias("component")))
+        hop = step.select(F.col("node").alias("__via"), F.col("component").alias("__via_component"))
+        jumped = step.join(hop, step.component == hop.__via, "left").select(
+            "node", "__old", F.least("component", F.coalesce("__via_component", "component")).alias("component"))
+        compared = jumped.select("node", "component", (F.col("component") < F.col("__old")).alias("changed"))
+        if round_no % checkpoint_every == 0:
+            compared = compared.checkpoint(eager=True)
+        else:
+            compared = compared.cache()
+            kept.append(compared)
+        if compared.where("changed").limit(1).count() == 0:
+            out = compared.select("node", "component").checkpoint(eager=True)
+            for df in kept:
+                df.unpersist()
+            return out
+        labels = compared.select("node", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -109,10 +109,10 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
     partitions present in ``df`` are put in their place; every other partition keeps its
     files.
 
-    The rows are written from their existing partitioning: every task writes its own
-    files into each partition folder it holds (bounded by ``max_records_per_file``), so a
-    partition value with a large share of the rows, or few partition values, never funnel
-    the write through a few tasks.
+    The rows are rebalanced on the partition columns before writing (the ``REBALANCE``
+    hint): adaptive execution merges small partitions, so a folder gets few files, and
+    splits large ones, so a partition value with a large share of the rows is still
+    written by many tasks. ``max_records_per_file`` bounds each file.
     """
     jvm, fs = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
@@ -127,7 +127,8 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
             old_parts.pop(_key(cols, value), None)
 
     write_id = f"{_DATA}/{number:020d}-{uuid.uuid4().hex}"
-    (df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+    (df.hint("rebalance", *cols).write.mode("errorifexists")
+       .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*cols).parquet(f"{root}/{write_id}"))
     # Partition folders nest one level per partition column.
     level = [""]
