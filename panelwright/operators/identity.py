@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.link import with_name_key
+from panelwright.session import checkpoint
 
 # Hub labels start with this character, which sorts after the real node prefixes.
 _HUB = "\uffff"
@@ -54,8 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     label of that label (pointer jumping), which shortens long chains quickly. Rounds are
     cached and checkpointed every ``checkpoint_every`` rounds to bound lineage.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
+    edges = checkpoint(edges)
+    labels = checkpoint(nodes.select("node", F.col("node").alias("component")))
     kept = []
     for round_no in range(1, max_rounds + 1):
         nbr = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
@@ -68,12 +69,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "node", "__old", F.least("component", F.coalesce("__via_component", "component")).alias("component"))
         compared = jumped.select("node", "component", (F.col("component") < F.col("__old")).alias("changed"))
         if round_no % checkpoint_every == 0:
-            compared = compared.checkpoint(eager=True)
+            compared = checkpoint(compared)
         else:
             compared = compared.cache()
             kept.append(compared)
         if compared.where("changed").limit(1).count() == 0:
-            out = compared.select("node", "component").checkpoint(eager=True)
+            out = checkpoint(compared.select("node", "component"))
             for df in kept:
                 df.unpersist()
             return out

@@ -23,7 +23,7 @@ from panelwright.operators import plays as P
 from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
-from panelwright.session import job_folder
+from panelwright.session import checkpoint, job_folder
 from panelwright.sources import versioned
 from panelwright.sources.tables import read_table, season_tables
 
@@ -47,7 +47,7 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 def _stable(df: DataFrame) -> DataFrame:
     """Checkpoint a table that a report reads several times (to the shared checkpoint
     folder), so its branches read stored rows instead of recomputing the plan each."""
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 # ------------------------------------------------------------------ raw season lines
@@ -396,5 +396,5 @@ def validate_features(spark: SparkSession, root: str) -> DataFrame:
 
 def project_next_season(spark: SparkSession, root: str) -> DataFrame:
     """Projected next-season yards for the latest labelled season."""
-    feats = _features(spark, root).checkpoint(eager=True)
+    feats = checkpoint(_features(spark, root))
     return M.project_next_season(feats)

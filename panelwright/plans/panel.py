@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import clean as C
 from panelwright.operators.aggregate import passer_season_stats
+from panelwright.operators.audit import validate_panel
 from panelwright.operators.link import merge_sources
+from panelwright.session import checkpoint
 from panelwright.sources import versioned
 from panelwright.sources.tables import SeasonInputs
 
@@ -67,9 +69,7 @@ def write_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataF
     the gate and the write read the same rows without recomputing the plan. On a fatal
     finding nothing is written and :class:`QualityGateError` carries the findings.
     """
-    from panelwright.operators.audit import validate_panel
-
-    stable = panel.checkpoint(eager=True)
+    stable = checkpoint(panel)
     gate(validate_panel(stable), "panel")
     versioned.commit(spark, stable, table_root, "season")
     return versioned.read(spark, table_root)

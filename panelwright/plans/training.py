@@ -16,6 +16,7 @@ from panelwright.operators.audit import audit_shuffled_correlation, validate_fea
 from panelwright.operators.features import build_features
 from panelwright.operators.history import sort_panel
 from panelwright.plans.panel import build_panel, gate, panel_table_path, write_panel
+from panelwright.session import checkpoint
 from panelwright.sources.season_files import write_csv
 from panelwright.sources.tables import SeasonInputs
 
@@ -44,7 +45,7 @@ def run_feature_job(spark: SparkSession, panel: DataFrame, out_root: str,
                     first: int = FIRST_SEASON, last: int = LAST_SEASON,
                     spec: FeatureSpec = FEATURES) -> DataFrame:
     """Panel to the gated training table, written sorted by player and season as CSV."""
-    features = build_features(panel, spec).checkpoint(eager=True)
+    features = checkpoint(build_features(panel, spec))
     check_features(features, spec)
     out = sort_panel(features, (spec.entity_col, spec.period_col))
     write_csv(out, f"{out_root.rstrip('/')}/qb_features_{first}_{last}")

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or write intermediate tables put them here, never in a
-    machine-local temporary folder. The setting is read from the session; it must be set.
+    Jobs that cut lineage or write intermediate tables put them here. The setting is read
+    from the session. When it is unset, a single-machine session (``local[...]``) gets a
+    new temporary folder; on a cluster that would not be shared, so it is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="panelwright-")
+        sc.setCheckpointDir(folder)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
