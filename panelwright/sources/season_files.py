@@ -118,3 +118,17 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV dataset (a folder of part files) with a header row."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def yearly_inputs(spark: SparkSession, passing: str, advanced: str, rushing: str, plays: str,
+                  years: Iterable[int]):
+    """The four panel inputs from ``{year}`` path templates: three stat CSVs and the play files."""
+    from panelwright.sources.tables import SeasonInputs
+
+    years = list(years)
+    return SeasonInputs(
+        scan_season_csv(spark, passing, years),
+        scan_season_csv(spark, advanced, years),
+        scan_season_csv(spark, rushing, years),
+        scan_play_files(spark, plays, years),
+    )
