@@ -83,3 +83,39 @@ def test_panel_report_rows(spark):
     assert abs(rep[("unmatched", "")][0] - 100 / 3) < 1e-9
     rows = V.validate_panel(df).collect()
     assert gate(V.validate_panel(df), "panel") and all(not r.fatal for r in rows)
+
+
+def test_left_join_keeps_rows_when_right_keys_are_unique(spark):
+    left = spark.range(200).selectExpr("CAST(2020 + id % 3 AS INT) AS season",
+                                       "CASE WHEN id % 7 = 0 THEN NULL ELSE CAST(id % 50 AS STRING) END AS pfr_id",
+                                       "id AS x")
+    right = left.select("season", "pfr_id").distinct().withColumn("x", F.lit(1.0))
+    assert L.left_join_suffixed(left, right, ("season", "pfr_id"), "_r").count() == left.count()
+
+
+def _raw(spark, cols, rows):
+    return spark.createDataFrame(rows, ", ".join(["season INT"] + [f"`{c}` STRING" for c in cols]))
+
+
+def test_panel_job_commits_a_clean_panel(spark, scratch):
+    from panelwright.plans.training import run_panel_job
+    from panelwright.sources.tables import SeasonInputs
+
+    # Made-up season lines for three quarterbacks over two seasons.
+    pcols = ["rk", "player", "age", "team", "pos", "g", "gs", "qbrec", "cmp", "att", "cmp_pct", "yds", "td",
+             "td_pct", "int", "int_pct", "lng", "y_per_a", "rate", "sk", "sack_yds_lost", "any_per_a", "awards",
+             "pfr_id"]
+    lines = [(s, "1", name, "28", "AAA", "QB", "16", "16", "9-7-0", "300", "500", "60.0", "4000", "25", "5.0",
+              "10", "2.0", "70", "8.0", "95.0", "30", "200", "7.0", None, pid)
+             for s in (2019, 2020) for name, pid in (("Al Bee", "A1"), ("Cy Dee", "C1"), ("Ed Fox", "E1"))]
+    acols = ["rk", "player", "age", "team", "pos", "g", "gs", "cmp", "att", "yds", "iay", "ontgt", "ontgt_pct",
+             "bad_pct", "prss_pct", "scrm", "yds_per_scr", "plays", "awards", "pfr_id"]
+    rcols = ["rk", "player", "age", "team", "pos", "g", "gs", "att", "yds", "td", "first_downs", "succ_pct", "lng",
+             "y_per_a", "y_per_g", "a_per_g", "fmb", "awards", "pfr_id"]
+    plays = spark.createDataFrame([], "play_id BIGINT, season INT, qb_dropback DOUBLE, passer_player_id STRING, "
+                                      "passer_player_name STRING, qb_epa DOUBLE, cpoe DOUBLE, air_yards DOUBLE, "
+                                      "was_pressure BOOLEAN, time_to_throw DOUBLE, snap_ts TIMESTAMP")
+    inputs = SeasonInputs(_raw(spark, pcols, lines), _raw(spark, acols, []), _raw(spark, rcols, []), plays)
+    panel = run_panel_job(spark, inputs, scratch, 2019, 2020)
+    assert panel.count() == 6
+    assert versioned.exists(spark, f"{scratch}/qb_panel_2019_2020")
