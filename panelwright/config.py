@@ -62,8 +62,10 @@ class PlaySpec:
     entity_col: str = "passer_player_id"
     name_col: str = "passer_player_name"
     flag_col: str = "qb_dropback"
-    metrics: tuple[str, ...] = ("qb_epa", "cpoe", "air_yards", "time_to_throw")
+    # Per-play values, in output order; the rate flag is averaged as a 1/0 value.
+    values: tuple[str, ...] = ("qb_epa", "cpoe", "air_yards", "was_pressure", "time_to_throw")
     rate_flag: str = "was_pressure"
+    rate_name: str = "pressure_rate"
     order_cols: tuple[str, ...] = ("snap_ts", "play_id")
     min_events: int = 50
 

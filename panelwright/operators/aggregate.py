@@ -1,9 +1,10 @@
 """Roll play-by-play events up to passer, team and week grains.
 
-All roll-ups are hash aggregates with map-side partial aggregation, so a passer who
-holds a large share of all plays costs one partial row per map task, not one task
-holding all of his plays. ``min_by``, ``avg``, ``count``, ``percentile_approx`` and
-``approx_count_distinct`` all combine partially.
+All roll-ups aggregate partially on the map side, so a passer who holds a large share
+of all plays costs one partial row per map task, not one task holding all of his plays.
+``avg``, ``count``, ``percentile_approx`` and ``approx_count_distinct`` run as hash
+aggregates; the earliest-name ``min_by`` keeps text in its buffer, which makes the
+passer roll-up a sort-based aggregate, still partial.
 """
 
 from __future__ import annotations
@@ -31,9 +32,7 @@ def aggregate_plays(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
     """
     return clean.groupBy(spec.period_col, spec.entity_col).agg(
         _earliest(spec.name_col, spec.order_cols).alias(spec.name_col),
-        *[F.avg(m).alias(f"{m}_mean") for m in spec.metrics[:3]],
-        F.avg(spec.rate_flag).alias("pressure_rate"),
-        *[F.avg(m).alias(f"{m}_mean") for m in spec.metrics[3:]],
+        *[F.avg(v).alias(spec.rate_name if v == spec.rate_flag else f"{v}_mean") for v in spec.values],
         F.count(F.lit(1)).alias("n_dropbacks"),
     )
 

@@ -168,9 +168,8 @@ def clean_plays(plays: DataFrame, spec: PlaySpec = PLAYS, keep_order: bool = Fal
         F.col(spec.period_col).cast("int").alias(spec.period_col),
         F.col(spec.entity_col),
         F.col(spec.name_col),
-        *[nan_to_null(F.col(m).cast("double")).alias(m) for m in spec.metrics[:3]],
-        F.col(spec.rate_flag).cast("double").alias(spec.rate_flag),
-        *[nan_to_null(F.col(m).cast("double")).alias(m) for m in spec.metrics[3:]],
+        *[(F.col(v).cast("double") if v == spec.rate_flag else nan_to_null(F.col(v).cast("double"))).alias(v)
+          for v in spec.values],
     ]
     if keep_order:
         cols += [F.col(c) for c in spec.order_cols]

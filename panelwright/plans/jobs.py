@@ -1,9 +1,10 @@
 """Ready-to-run jobs over a data folder: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``root`` holds the raw tables as ``<root>/<name>.parquet`` (see
-:mod:`panelwright.sources.tables`). Every job is lazy except where it must write a
-table (``latest_play_versions``) or iterate (``resolve_player_identities``,
-``project_next_season``); the caller triggers execution.
+:mod:`panelwright.sources.tables`). Most jobs are lazy and the caller triggers execution.
+Some run Spark work before returning: ``latest_play_versions`` writes its table, the two
+validators checkpoint the table they read several times, and
+``resolve_player_identities`` and ``project_next_season`` iterate.
 """
 
 from __future__ import annotations
