@@ -11,7 +11,7 @@ Components are found by distributed min-label propagation with pointer jumping:
 round each node takes the smallest label among itself and its neighbours, then that
 label's own label, until no label changes. Hubs start with a label that sorts after
 every real node, so a component's label is its smallest real node. Each round is a few
-joins and an aggregate over the edge list; the driver only reads whether any label
+joins and an aggregate over the edge list; Spark's driver only reads whether any label
 changed. Labels are cached per round and checkpointed every few rounds.
 """
 
