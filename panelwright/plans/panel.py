@@ -28,9 +28,9 @@ log = logging.getLogger(__name__)
 
 
 class QualityGateError(ValueError):
-    """A quality gate found at least one fatal finding; ``report`` holds all findings."""
+    """A quality gate found at least one fatal finding; ``report`` is the findings DataFrame."""
 
-    def __init__(self, message: str, report: list[dict]):
+    def __init__(self, message: str, report: DataFrame):
         super().__init__(message)
         self.report = report
 
@@ -50,16 +50,21 @@ def panel_table_path(root: str, first: int, last: int) -> str:
     return f"{root.rstrip('/')}/qb_panel_{first}_{last}"
 
 
-def gate(report: DataFrame, what: str) -> list[dict]:
-    """Collect a findings report (small: one row per finding), log it, raise if any is fatal."""
-    rows = [r.asDict() for r in report.collect()]
-    for r in rows:
+def gate(report: DataFrame, what: str, preview: int = 50) -> DataFrame:
+    """Raise :class:`QualityGateError` if the findings report has a fatal finding.
+
+    The report is checkpointed, the fatal findings are counted on the executors, and only
+    the first ``preview`` findings (fatal first) are brought to the driver for the log, so
+    a report with a finding per repeated key never has to fit there. Returns the report.
+    """
+    report = checkpoint(report)
+    n_fatal = report.where("fatal").count()
+    for r in report.orderBy(report["fatal"].desc(), "check", "subject").take(preview):
         log.log(logging.ERROR if r["fatal"] else logging.WARNING,
                 "%s finding %s %s = %s", what, r["check"], r["subject"], r["value"])
-    fatal = [r for r in rows if r["fatal"]]
-    if fatal:
-        raise QualityGateError(f"{what}: {len(fatal)} fatal finding(s)", rows)
-    return rows
+    if n_fatal:
+        raise QualityGateError(f"{what}: {n_fatal} fatal finding(s)", report)
+    return report
 
 
 def write_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataFrame:

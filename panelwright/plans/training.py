@@ -33,12 +33,13 @@ def run_panel_job(spark: SparkSession, inputs: SeasonInputs, out_root: str,
     return panel
 
 
-def check_features(features: DataFrame, spec: FeatureSpec = FEATURES) -> list[dict]:
-    """Gate the feature table (raises on a fatal finding) and log shuffled-target warnings."""
-    rows = gate(validate_features(features, spec), "features")
+def check_features(features: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
+    """Gate the feature table (raises on a fatal finding) and log shuffled-target warnings
+    (one row per feature and target pair at most)."""
+    report = gate(validate_features(features, spec), "features")
     for r in audit_shuffled_correlation(features, spec=spec).where("warn").collect():
         log.warning("feature %s correlates %.2f with shuffled %s", r.feature, r.corr, r.target)
-    return rows
+    return report
 
 
 def run_feature_job(spark: SparkSession, panel: DataFrame, out_root: str,

@@ -66,7 +66,7 @@ def test_panel_gate_writes_only_clean_panels(spark, scratch):
     dup = clean.unionByName(clean.limit(1))
     with pytest.raises(QualityGateError) as err:
         write_panel(spark, dup, f"{scratch}/panel2")
-    assert any(r["check"] == "duplicate_key" and r["fatal"] for r in err.value.report)
+    assert err.value.report.where("check = 'duplicate_key' AND fatal").count() == 1
     assert not versioned.exists(spark, f"{scratch}/panel2")
 
 
@@ -81,8 +81,7 @@ def test_panel_report_rows(spark):
     assert rep[("epa_range", "qb_epa_mean")] == (2.0, False)
     assert abs(rep[("null_rate", "qb_epa_mean")][0] - 100 / 3) < 1e-9
     assert abs(rep[("unmatched", "")][0] - 100 / 3) < 1e-9
-    rows = V.validate_panel(df).collect()
-    assert gate(V.validate_panel(df), "panel") and all(not r.fatal for r in rows)
+    assert gate(V.validate_panel(df), "panel").where("fatal").count() == 0
 
 
 def test_left_join_keeps_rows_when_right_keys_are_unique(spark):
