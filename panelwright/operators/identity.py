@@ -27,23 +27,28 @@ from panelwright.session import checkpoint
 _HUB = "\uffff"
 
 
-def identity_graph(passing: DataFrame, passers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)``: real nodes plus one hub per linking group; edges both ways."""
-    s = (with_name_key(passing, "player").where(F.col("pfr_id").isNotNull() & F.col("name_key").isNotNull())
-         .select("season", "name_key", F.concat(F.lit("pfr:"), "pfr_id").alias("node")).distinct())
-    p = (with_name_key(passers, "passer_player_name").where(F.col("name_key").isNotNull())
-         .select("season", "name_key", F.concat(F.lit("gsis:"), "passer_player_id").alias("node")).distinct())
-    members = s.withColumn("side", F.lit(0)).unionByName(p.withColumn("side", F.lit(1)))
-    groups = (members.groupBy("season", "name_key").agg(F.count_distinct("side").alias("sides"))
-                     .where("sides = 2").select("season", "name_key"))
+def identity_members(passing: DataFrame, passers: DataFrame) -> DataFrame:
+    """Every node with the (season, name key) groups it belongs to: ``node, season,
+    name_key, side`` (side 0 for season-table ids, 1 for passer ids; null keys kept)."""
+    s = (with_name_key(passing, "player").where(F.col("pfr_id").isNotNull())
+         .select(F.concat(F.lit("pfr:"), "pfr_id").alias("node"), "season", "name_key", F.lit(0).alias("side")))
+    p = (with_name_key(passers, "passer_player_name")
+         .select(F.concat(F.lit("gsis:"), "passer_player_id").alias("node"), "season", "name_key",
+                 F.lit(1).alias("side")))
+    return s.unionByName(p).distinct()
+
+
+def identity_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(nodes, edges)`` from the member table: real nodes plus one hub per group that
+    holds both kinds of node; edges run both ways between a node and its group's hub."""
+    keyed = members.where(F.col("name_key").isNotNull())
+    groups = (keyed.groupBy("season", "name_key").agg(F.count_distinct("side").alias("sides"))
+                   .where("sides = 2").select("season", "name_key"))
     hub = F.concat(F.lit(_HUB), F.col("season").cast("string"), F.lit("|"), F.col("name_key"))
-    links = members.join(groups, ["season", "name_key"], "left_semi").select(F.col("node"), hub.alias("hub"))
+    links = keyed.join(groups, ["season", "name_key"], "left_semi").select("node", hub.alias("hub"))
     edges = links.select(F.col("node").alias("src"), F.col("hub").alias("dst")).unionByName(
         links.select(F.col("hub").alias("src"), F.col("node").alias("dst")))
-    real = (passing.where(F.col("pfr_id").isNotNull())
-            .select(F.concat(F.lit("pfr:"), "pfr_id").alias("node"))
-            .unionByName(passers.select(F.concat(F.lit("gsis:"), "passer_player_id").alias("node"))))
-    nodes = real.unionByName(links.select(F.col("hub").alias("node"))).distinct()
+    nodes = members.select("node").unionByName(links.select(F.col("hub").alias("node"))).distinct()
     return nodes, edges
 
 
@@ -83,8 +88,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def resolve_player_identities(passing: DataFrame, passers: DataFrame) -> DataFrame:
-    """Every real node with its component and the component's size (hubs excluded)."""
-    nodes, edges = identity_graph(passing, passers)
+    """Every real node with its component and the component's size (hubs excluded).
+
+    The member table is checkpointed once, so the cleaning and the passer roll-up behind
+    it run once however many times the graph is read.
+    """
+    nodes, edges = identity_graph(checkpoint(identity_members(passing, passers)))
     comp = connected_components(nodes, edges).where(~F.col("node").startswith(_HUB))
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(size, "component").select("node", "component", "component_size")
