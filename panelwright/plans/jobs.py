@@ -24,6 +24,7 @@ from panelwright.operators import plays as P
 from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
+from panelwright.plans.training import run_panel_job
 from panelwright.session import checkpoint, job_folder
 from panelwright.sources import versioned
 from panelwright.sources.tables import read_table, season_tables
@@ -250,8 +251,14 @@ def merge_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The player-season panel over the preset's seasons."""
-    return _panel(spark, root)
+    """The player-season panel over the preset's seasons, built by the gated panel job.
+
+    The job reports the gate's findings and commits the table (named by the season range,
+    in a new folder under the shared folder) only when nothing is fatal; the panel rows
+    are returned either way.
+    """
+    return run_panel_job(spark, season_tables(spark, root, FIRST_SEASON, LAST_SEASON),
+                         job_folder(spark, "panel"), raise_on_fatal=False)
 
 
 def name_key_collisions(spark: SparkSession, root: str) -> DataFrame:

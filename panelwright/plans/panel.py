@@ -67,15 +67,24 @@ def gate(report: DataFrame, what: str, preview: int = 50) -> DataFrame:
     return report
 
 
-def write_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataFrame:
+def write_panel(spark: SparkSession, panel: DataFrame, table_root: str,
+                raise_on_fatal: bool = True) -> DataFrame:
     """Gate the panel, then replace the committed table at ``table_root``.
 
     The panel is checkpointed first (to the session's shared checkpoint folder) so that
     the gate and the write read the same rows without recomputing the plan. On a fatal
-    finding nothing is written and :class:`QualityGateError` carries the findings.
+    finding nothing is written and :class:`QualityGateError` carries the findings; with
+    ``raise_on_fatal=False`` the error is logged instead and the checkpointed panel rows
+    are returned unwritten.
     """
     stable = checkpoint(panel)
-    gate(validate_panel(stable), "panel")
+    try:
+        gate(validate_panel(stable), "panel")
+    except QualityGateError as err:
+        if raise_on_fatal:
+            raise
+        log.error("%s; the panel table at %s was not written", err, table_root)
+        return stable
     versioned.commit(spark, stable, table_root, "season")
     return versioned.read(spark, table_root)
 

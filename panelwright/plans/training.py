@@ -24,10 +24,12 @@ log = logging.getLogger(__name__)
 
 
 def run_panel_job(spark: SparkSession, inputs: SeasonInputs, out_root: str,
-                  first: int = FIRST_SEASON, last: int = LAST_SEASON, csv: bool = False) -> DataFrame:
-    """Raw inputs of seasons ``first..last`` to the committed, gated panel table."""
+                  first: int = FIRST_SEASON, last: int = LAST_SEASON, csv: bool = False,
+                  raise_on_fatal: bool = True) -> DataFrame:
+    """Raw inputs of seasons ``first..last`` to the committed, gated panel table named by
+    the season range. Returns the panel rows (see :func:`write_panel` for a fatal gate)."""
     table = panel_table_path(out_root, first, last)
-    panel = write_panel(spark, build_panel(inputs.seasons(first, last)), table)
+    panel = write_panel(spark, build_panel(inputs.seasons(first, last)), table, raise_on_fatal)
     if csv:
         write_csv(sort_panel(panel), f"{table}_csv")
     return panel
