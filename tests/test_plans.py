@@ -19,7 +19,10 @@ def test_play_filters_reach_the_scan(spark, sf001):
 
 
 def test_panel_scans_are_filtered_and_pruned(spark, sf001):
-    plan = _plan(spark, jobs.build_panel(spark, sf001))
+    from panelwright.plans.panel import build_panel
+    from panelwright.sources.tables import season_tables
+
+    plan = _plan(spark, build_panel(season_tables(spark, sf001)))
     pushed = [l for l in plan.split("\n") if "PushedFilters" in l]
     assert any("EqualTo(pos,QB)" in l and "GreaterThanOrEqual(season,2018)" in l for l in pushed)
     assert all("awards" not in l for l in plan.split("\n") if "ReadSchema" in l)
