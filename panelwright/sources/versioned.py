@@ -155,3 +155,16 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
         fs.delete(tmp, False)
         raise RuntimeError(f"another writer committed {root} version {number} first")
     return number
+
+
+def compact(spark: SparkSession, root: str) -> int:
+    """Rewrite the current table into one new data folder and commit it.
+
+    After many partial writes the commit can point at one data folder per partition, and
+    a read unions one scan per folder; compacting brings the read back to a single scan.
+    Old folders stay in place (earlier commits still name them). Returns the commit number.
+    """
+    found = _latest_commit(spark, root)
+    if found is None:
+        raise FileNotFoundError(f"no committed table at {root}")
+    return commit(spark, read(spark, root), root, found[1]["partition_cols"])

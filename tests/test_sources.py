@@ -77,3 +77,16 @@ def test_feature_gate_rejects_history_gaps(spark, scratch):
     with pytest.raises(QualityGateError):
         run_feature_job(spark, panel(spark, rows), scratch, 2018, 2021)
     assert not os.path.exists(f"{scratch}/qb_features_2018_2021")
+
+
+def test_compact_keeps_rows_and_reads_one_folder(spark, scratch):
+    root = f"{scratch}/weeks"
+    for week in range(1, 5):
+        df = spark.createDataFrame([(2020, week, f"p{week}", i) for i in range(3)],
+                                   "season int, week int, id string, v int")
+        versioned.commit(spark, df, root, ["season", "week"], replace=[(2020, week)])
+    before = sorted(map(tuple, versioned.read(spark, root).collect()))
+    versioned.compact(spark, root)
+    after = versioned.read(spark, root)
+    assert sorted(map(tuple, after.collect())) == before and len(before) == 12
+    assert after._jdf.queryExecution().analyzed().toString().count("Relation") == 1
