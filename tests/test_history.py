@@ -87,3 +87,9 @@ def test_single_window_exchange(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_sort_panel_orders_nulls_last_and_previews(spark):
+    df = spark.createDataFrame([("b", 2020), (None, 2019), ("a", 2021), ("a", 2018)], "pfr_id string, season int")
+    assert [tuple(r) for r in H.sort_panel(df).collect()] == [("a", 2018), ("a", 2021), ("b", 2020), (None, 2019)]
+    assert [tuple(r) for r in H.sort_panel(df, limit=2).collect()] == [("a", 2018), ("a", 2021)]

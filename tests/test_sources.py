@@ -90,3 +90,10 @@ def test_compact_keeps_rows_and_reads_one_folder(spark, scratch):
     after = versioned.read(spark, root)
     assert sorted(map(tuple, after.collect())) == before and len(before) == 12
     assert after._jdf.queryExecution().analyzed().toString().count("Relation") == 1
+
+
+def test_union_seasons_aligns_by_name(spark):
+    a = spark.createDataFrame([(2019, "x", "1")], "season int, player string, yds string")
+    b = spark.createDataFrame([("2", 2020, "y", "5")], "yds string, season int, player string, att string")
+    got = sorted(tuple(r) for r in SF.union_seasons([a, b]).select("season", "player", "yds", "att").collect())
+    assert got == [(2019, "x", "1", None), (2020, "y", "2", "5")]
