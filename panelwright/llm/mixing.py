@@ -50,10 +50,12 @@ def apportion(votes: DataFrame, group: str = "shard") -> DataFrame:
     ``votes`` has the group, ``votes`` (seats wished for) and ``most`` (seats allowed). The
     group's seats, the rounded sum of its wishes, go to the highest quotients
     ``votes / (2 * seat - 1)``. A party's seats differ from its wish by at most the number of
-    parties, so only quotients that near are ranked and the rest are settled.
+    parties, and the seats wished for beyond what is allowed, so only quotients that near are
+    ranked and the rest are settled.
     """
     parties = Window.partitionBy(group)
-    near = F.count("*").over(parties) + 1
+    beyond = F.ceil(F.sum(F.greatest(F.col("votes") - F.col("most"), F.lit(0.0))).over(parties))
+    near = F.count("*").over(parties) + 1 + beyond
     wish = F.floor("votes")
     rows = (votes.withColumn("settled", F.least("most", F.greatest(F.lit(0), wish - near)))
                  .withColumn("reach", F.least("most", wish + near))

@@ -85,11 +85,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 @lru_cache(1 << 16)
 def word_features(word: str) -> tuple[str, ...]:
-    """Shape features: digits as 9, letters as a, repeated letters once."""
+    """Shape features: digits as 9, letters as a, repeated letters once; and the same with runs of digits once."""
     shape = re.sub(r"a+", "a", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word[:40])))
     core = shape.strip(".,;:!?\"'<>")
     n = sum("0" <= c <= "9" for c in word)
-    return (f"shape {core}", f"digits {min(n, 20)}", f"marks {''.join(sorted(set(core) - {'a', '9'}))}", f"starts {core[:1]}")
+    outline = re.sub(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", "a@a.a", re.sub("9+", "9", core))
+    return (f"shape {core}", f"outline {outline}", f"digits {min(n, 20)}", f"marks {''.join(sorted(set(core) - {'a', '9'}))}", f"starts {core[:1]}")
 
 
 class ShapeModel:
