@@ -28,6 +28,8 @@ GRAM = 64
 #: Size of the table of repeated first digits, as a power of two. A fuller table lets more
 #: suffixes through to the second pass and changes no result.
 FILTER_BITS = 26
+#: Bits of that table put together in one row.
+CHUNK = 1 << 16
 #: Bytes of text for each bucket of the second pass, which bounds the memory of a bucket.
 BUCKET_BYTES = 1 << 24
 #: Bytes of text hashed at a time, a longer text on its own, which bounds the memory of a task.
@@ -106,11 +108,22 @@ def _repeated_digits(docs: DataFrame, length: int) -> np.ndarray:
 
     counts = docs.select("text").mapInPandas(count, "digit long, n long").groupBy("digit").agg(F.sum("n").alias("n"))
     slot = F.col("digit").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (counts.where("n > 1").groupBy(F.shiftright(slot, 6).alias("word"))
-                   .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toPandas())
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[words["word"]] = words["bits"]
-    return table.view(np.uint64)
+
+    @F.pandas_udf("binary")
+    def packed(bits: pd.Series) -> pd.Series:
+        out = []
+        for places in bits:
+            chunk = np.zeros(CHUNK, np.uint8)
+            chunk[places] = 1
+            out.append(np.packbits(chunk, bitorder="little").tobytes())
+        return pd.Series(out)
+
+    chunks = (counts.where("n > 1").groupBy(F.floor(slot / CHUNK).alias("chunk"))
+                    .agg(F.collect_set((slot % CHUNK).cast("int")).alias("bits")).select("chunk", packed("bits").alias("bits")))
+    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in chunks.toLocalIterator():
+        table[row["chunk"] * CHUNK // 8:(row["chunk"] + 1) * CHUNK // 8] = np.frombuffer(row["bits"], np.uint8)
+    return table.view("<u8")
 
 
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
