@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelwright.llm.staging import stage_table
+from panelwright.llm.staging import stage_table, text_portions
 
 #: How byte-level vocabularies split text before merging bytes. The last part alone needs to look
 #: ahead, and only where white space follows white space, so other texts take a faster pattern.
@@ -50,8 +50,6 @@ class Encoder:
     def __init__(self, spec: str):
         content = json.loads(spec)
         model, before = content["model"], content.get("pre_tokenizer") or {}
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model.get("merges", [])]
         merged = [model["vocab"].get(m, -1) for m in merges]
         self.plain = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -60,6 +58,9 @@ class Encoder:
             ranks = _byte_ranks(model["vocab"], {t["content"] for t in content.get("added_tokens", [])})
             self.single, self.runs = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
                                       for name, pattern in (("single", SPLIT_SINGLE), ("runs", SPLIT_RUNS)))
+        else:
+            self.tokenizer = Tokenizer.from_str(spec)
+            self.tokenizer.encode_special_tokens = True
 
     @staticmethod
     def shared(spec: str) -> Encoder:
@@ -90,7 +91,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, keep_id
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = Encoder.shared(spec.value)
-        for batch in batches:
+        for batch in text_portions(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text or "") + bytes(4)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from panelwright.llm.pii_examples import EXAMPLES
+from panelwright.llm.staging import text_portions
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -240,7 +241,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     model = train_shapes()
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_portions(batches):
             rows = []
             for doc_id, (base, added) in zip(batch["doc_id"], find_spans([t or "" for t in batch["text"]], model)):
                 counts = [sum(k == kind for k, *_ in base) for kind in KINDS]
@@ -269,7 +270,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     model = train_shapes()
 
     def hide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_portions(batches):
+            batch = batch.reset_index(drop=True)
             found = find_spans([t or "" for t in batch["text"]], model)
             for row, (text, (base, added)) in enumerate(zip(batch["text"], found)):
                 if base or added:

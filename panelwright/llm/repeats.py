@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.staging import stage_table
+from panelwright.llm.staging import stage_table, text_portions
 
 GRAM = 64
 #: Size of the table of repeated first digits, as a power of two. A fuller table lets more
@@ -32,8 +32,6 @@ FILTER_BITS = 26
 CHUNK = 1 << 16
 #: Bytes of text for each bucket of the second pass, which bounds the memory of a bucket.
 BUCKET_BYTES = 1 << 24
-#: Bytes of text hashed at a time, a longer text on its own, which bounds the memory of a task.
-TEXT_BYTES = 1 << 22
 
 _random = np.random.default_rng(20240501)
 _BYTES = _random.integers(0, 1 << 64, (2, 256), np.uint64, endpoint=False)
@@ -89,18 +87,11 @@ def _bytes_of(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in portions of about ``TEXT_BYTES`` of text."""
-    for batch in batches:
-        portion = batch["text"].str.len().fillna(0).cumsum() // TEXT_BYTES
-        yield from (rows for _, rows in batch.groupby(portion.to_numpy(), sort=False))
-
-
 def _repeated_digits(docs: DataFrame, length: int) -> np.ndarray:
     """A bit for each possible low end of a digit, set if a digit with it occurs at two places."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _portions(batches):
+        for batch in text_portions(batches):
             found = [first_digits(b, length)[1] for b in map(_bytes_of, batch["text"]) if len(b) >= length]
             if found:
                 digits, n = np.unique(np.concatenate(found), return_counts=True)
@@ -145,7 +136,7 @@ def _survivors(table, length: int, buckets: int):
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = table.value
-        for batch in _portions(batches):
+        for batch in text_portions(batches):
             hashes, digits, places, docs = [], [], [], []
             for doc_id, data in zip(batch["doc_id"], map(_bytes_of, batch["text"])):
                 if len(data) < length:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from panelwright.session import job_folder
@@ -17,3 +20,13 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_portions(batches: Iterator[pd.DataFrame], characters: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in portions of about so many characters of ``text``, to bound a task's memory.
+
+    A longer text is a portion of its own.
+    """
+    for batch in batches:
+        portion = batch["text"].str.len().fillna(0).cumsum() // characters
+        yield from (rows for _, rows in batch.groupby(portion.to_numpy(), sort=False))

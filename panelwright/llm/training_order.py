@@ -9,11 +9,8 @@ arithmetic and resumes anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +35,6 @@ def permute(index: np.ndarray, n: int, key: int, rounds: int = 6) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the sequences of one task from 0, with 16-bit ids where they fit."""
-    part, at = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        yield batch.assign(part=part, place=np.arange(at, at + len(batch)))
-        at += len(batch)
-
-
 def training_order(docs: DataFrame, tokenizer: str, length: int = 1024, per_shard: int = 8192, key: int = 42) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and put all sequences into training order.
 
@@ -56,7 +45,9 @@ def training_order(docs: DataFrame, tokenizer: str, length: int = 1024, per_shar
     repeated rows get a slot each; an empty table gives none.
     """
     pieces = tokenize_pieces(docs, tokenizer, length, keep_ids=True).select("doc_id", "start", "length", "ids")
-    stored = stage_table(pieces.mapInPandas(_numbered, "doc_id long, start long, length long, ids binary, part int, place long"), "numbered_sequences")
+    # Within a task, the generated ids count up from 0 in their lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    stored = stage_table(pieces.withColumns({"part": F.spark_partition_id(), "place": place}), "numbered_sequences")
     parts = stored.groupBy("part").count()
     along = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = stage_table(parts.select("part", F.coalesce(F.sum("count").over(along), F.lit(0)).alias("before")), "sequence_counts")
