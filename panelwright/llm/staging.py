@@ -18,7 +18,7 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     The folder stays until the shared folder's own expiry removes it.
     """
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
