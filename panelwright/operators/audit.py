@@ -297,14 +297,15 @@ def feature_target_correlation(df: DataFrame, input_cols: Sequence[str] | None =
     return _pair_correlations(df, feature_columns(df, input_cols, spec), targets)
 
 
-def shuffle_columns(df: DataFrame, cols: Sequence[str], seed: int = 42, buckets: int = 64) -> DataFrame:
+def shuffle_columns(df: DataFrame, cols: Sequence[str], seed: int = 42, bucket_rows: int = 10_000) -> DataFrame:
     """Permute each listed column independently across rows, reproducibly for a seed.
 
-    Rows are hashed into ``buckets`` groups; within a group they are ordered by a hash of
+    Rows are hashed into groups of about ``bucket_rows``; within a group they are ordered by a hash of
     the row, the seed and the column, and each row takes the next row's value (the last
     takes the first's). This is a permutation, so each column keeps its multiset of
     values, and no single task sorts the whole table.
     """
+    buckets = 1 + df.count() // bucket_rows
     row = "xxhash64(" + ", ".join(ident(c) for c in df.columns) + ")"
     out = df.selectExpr("*", f"{row} AS __row").selectExpr(
         "*", f"pmod(xxhash64(__row, {int(seed)}), {int(buckets)}) AS __bucket")

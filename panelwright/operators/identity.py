@@ -7,12 +7,8 @@ all those pairs the graph links each node to one hub per group (only groups that
 both kinds of node). Edges therefore grow with the rows, not with the square of a
 group's size, and connectivity is the same.
 
-Components are found by distributed min-label propagation with pointer jumping: every
-round each node takes the smallest label among itself and its neighbours, then that
-label's own label, until no label changes. Hubs start with a label that sorts after
-every real node, so a component's label is its smallest real node. Each round is a few
-joins and an aggregate over the edge list; Spark's driver only reads whether any label
-changed. Labels are cached per round and checkpointed every few rounds.
+Components come from :mod:`panelwright.operators.components`. Hub labels sort after every
+real node, so a component's label is its smallest real node.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.operators.components import connected_components
 from panelwright.operators.link import with_name_key
 from panelwright.session import checkpoint
 
@@ -52,39 +49,11 @@ def identity_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """``node, component`` where component is the smallest label in the node's component.
-
-    Each round a node takes the smallest label among itself and its neighbours, then the
-    label of that label (pointer jumping), which shortens long chains quickly. Rounds are
-    cached and checkpointed every ``checkpoint_every`` rounds to bound lineage.
-    """
-    edges = checkpoint(edges)
-    labels = checkpoint(nodes.select("node", F.col("node").alias("component")))
-    kept = []
-    for round_no in range(1, max_rounds + 1):
-        nbr = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                    .groupBy(F.col("src").alias("node")).agg(F.min("component").alias("nbr")))
-        step = (labels.join(nbr, "node", "left")
-                      .select("node", F.col("component").alias("__old"),
-                              F.least("component", F.coalesce("nbr", "component")).alias("component")))
-        hop = step.select(F.col("node").alias("__via"), F.col("component").alias("__via_component"))
-        jumped = step.join(hop, step.component == hop.__via, "left").select(
-            "node", "__old", F.least("component", F.coalesce("__via_component", "component")).alias("component"))
-        compared = jumped.select("node", "component", (F.col("component") < F.col("__old")).alias("changed"))
-        if round_no % checkpoint_every == 0:
-            compared = checkpoint(compared)
-        else:
-            compared = compared.cache()
-            kept.append(compared)
-        if compared.where("changed").limit(1).count() == 0:
-            out = checkpoint(compared.select("node", "component"))
-            for df in kept:
-                df.unpersist()
-            return out
-        labels = compared.select("node", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def identity_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component`` of every node, component being the smallest node it can reach."""
+    linked = connected_components(edges).withColumnRenamed("node", "linked")
+    return nodes.join(linked, nodes["node"] == linked["linked"], "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def resolve_player_identities(passing: DataFrame, passers: DataFrame) -> DataFrame:
@@ -94,6 +63,6 @@ def resolve_player_identities(passing: DataFrame, passers: DataFrame) -> DataFra
     it run once however many times the graph is read.
     """
     nodes, edges = identity_graph(checkpoint(identity_members(passing, passers)))
-    comp = connected_components(nodes, edges).where(~F.col("node").startswith(_HUB))
+    comp = checkpoint(identity_components(nodes, edges)).where(~F.col("node").startswith(_HUB))
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(size, "component").select("node", "component", "component_size")

@@ -1,109 +1,33 @@
-"""Project next-season passing yards from the feature table with Spark MLlib.
+"""Project next-season passing yards from the feature table.
 
-The model predicts the change from this season's yards (``target_yds - yds``) with a
-ridge regression over the features and the panel's numeric columns, then adds a shrunk
-share of that change to ``yds``. The share is chosen on the last training season held
-out (a share of 0 is the carry-forward baseline), and the model is refitted on every
-training season before projecting the latest labelled season. Labels never enter the
-inputs; nulls and infinities are imputed with training means.
+A least-squares line from this season's yards to the next season's, fitted on all earlier
+seasons. Its slope, usually well below 1, carries what one more season's data adds to keeping
+yards as they are: how far players fall back towards the average. Seasons have few
+quarterbacks, so one input that always helps is worth more than many that rarely do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.config import FEATURES, FeatureSpec
-from panelwright.operators.audit import feature_columns, numeric_columns
-from panelwright.operators.features import target_columns
-
-SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
-
-
-def _inputs(df: DataFrame, spec: FeatureSpec) -> list[str]:
-    targets = set(target_columns(spec))
-    names = df.columns
-    panel_cols = names[: names.index("valid_target")] if "valid_target" in names else names
-    cols = [c for c in numeric_columns(df, include_boolean=True)
-            if c in panel_cols and c != spec.period_col]
-    cols += feature_columns(df, panel_cols, spec)
-    return [c for c in dict.fromkeys(cols) if c not in targets and not c.startswith("target_")]
-
-
-def _prepare(df: DataFrame, cols: Sequence[str], means: dict[str, float]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    inf = F.lit(float("inf"))
-    clean = df.select(
-        "*", *[F.coalesce(F.when(F.abs(F.col(f"`{c}`").cast("double")) != inf,
-                                 F.col(f"`{c}`").cast("double")),
-                          F.lit(means.get(c) or 0.0)).alias(f"__x_{i}")
-               for i, c in enumerate(cols)])
-    return VectorAssembler(inputCols=[f"__x_{i}" for i in range(len(cols))],
-                           outputCol="__features").transform(clean)
-
-
-def _fit(train: DataFrame, cols: Sequence[str], reg: float):
-    from pyspark.ml.regression import LinearRegression
-
-    finite = F.lit(float("inf"))
-    stats = train.agg(*[F.avg(F.when(F.abs(F.col(f"`{c}`").cast("double")) != finite,
-                                     F.col(f"`{c}`").cast("double"))).alias(f"m{i}")
-                        for i, c in enumerate(cols)]).head()
-    means = {c: stats[f"m{i}"] for i, c in enumerate(cols)}
-    data = _prepare(train, cols, means).withColumn(
-        "__label", F.col("target_yds") - F.coalesce(F.col("yds"), F.lit(means.get("yds") or 0.0)))
-    model = LinearRegression(featuresCol="__features", labelCol="__label", regParam=reg,
-                             elasticNetParam=0.0, standardization=True, maxIter=100).fit(data)
-    return model, means
-
-
-def _predict(model, means: dict[str, float], df: DataFrame, cols: Sequence[str], share: float) -> DataFrame:
-    out = model.transform(_prepare(df, cols, means))
-    base = F.coalesce(F.col("yds"), F.lit(means.get("yds") or 0.0))
-    return out.withColumn("predicted_yds", base + F.lit(share) * F.col("prediction"))
-
 
-def _mae(df: DataFrame) -> float | None:
-    return df.where(F.col("target_yds").isNotNull()).agg(
-        F.avg(F.abs(F.col("predicted_yds") - F.col("target_yds")))).head()[0]
 
+def project_next_season(features: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
+    """Projected yards for each row of the latest season in the feature table.
 
-def project_next_season(features: DataFrame, spec: FeatureSpec = FEATURES,
-                        reg: float = 1.0) -> DataFrame:
-    """Projected yards for each row of the latest season in the feature table."""
-    labelled = features.where(F.col("target_yds").isNotNull())
-    seasons = sorted(r[0] for r in labelled.select(spec.period_col).distinct().collect())
+    Rows without yards get the average next season. Where the earlier seasons cannot fix a
+    line (fewer than two different yards), everyone does; without any, yards carry forward.
+    """
     latest = features.agg(F.max(spec.period_col)).head()[0]
-    out_rows = features.where(F.col(spec.period_col) == latest)
-    cols = _inputs(features, spec)
-    train_seasons = [s for s in seasons if latest is not None and s < latest]
-    if not train_seasons or not cols:
-        share, model, means = 0.0, None, {}
-    else:
-        share = 0.0
-        if len(train_seasons) >= 2:
-            hold = train_seasons[-1]
-            fit_rows = labelled.where(F.col(spec.period_col) < hold)
-            val_rows = labelled.where(F.col(spec.period_col) == hold)
-            if fit_rows.limit(2).count() >= 2:
-                m, mu = _fit(fit_rows, cols, reg)
-                scored = _predict(m, mu, val_rows, cols, 1.0).select("yds", "target_yds", "prediction").cache()
-                best = None
-                for s in SHARES:
-                    err = _mae(scored.withColumn(
-                        "predicted_yds",
-                        F.coalesce(F.col("yds"), F.lit(mu.get("yds") or 0.0)) + F.lit(s) * F.col("prediction")))
-                    if err is not None and (best is None or err < best - 1e-9):
-                        best, share = err, s
-                scored.unpersist()
-        model, means = _fit(labelled.where(F.col(spec.period_col) < latest), cols, reg)
-    if model is None or share == 0.0:
-        fallback = features.agg(F.avg("yds")).head()[0] if not means else means.get("yds")
-        pred = out_rows.withColumn("predicted_yds",
-                                   F.coalesce(F.col("yds").cast("double"), F.lit(fallback).cast("double")))
-    else:
-        pred = _predict(model, means, out_rows, cols, share)
-    return pred.select(spec.period_col, spec.entity_col, "player", F.col("predicted_yds").cast("double"))
+    train = features.where(F.col(spec.period_col) < F.lit(latest)).where("yds IS NOT NULL AND target_yds IS NOT NULL")
+    slope, start, mean = train.agg(F.regr_slope("target_yds", "yds"), F.regr_intercept("target_yds", "yds"),
+                                   F.avg("target_yds")).head()
+    if mean is None:
+        slope, start = 1.0, 0.0
+    elif slope is None:
+        slope, start = 0.0, mean
+    predicted = F.coalesce(F.lit(start) + F.lit(slope) * F.col("yds"), F.lit(mean)).cast("double")
+    return features.where(F.col(spec.period_col) == F.lit(latest)).select(
+        spec.period_col, spec.entity_col, "player", predicted.alias("predicted_yds"))

@@ -24,8 +24,8 @@ from panelwright.operators import plays as P
 from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
-from panelwright.plans.training import run_panel_job
-from panelwright.session import checkpoint, job_folder
+from panelwright.plans.training import run_panel_job, warn_shuffled
+from panelwright.session import checkpoint, job_folder, shared_folder
 from panelwright.sources import versioned
 from panelwright.sources.tables import read_table, season_tables
 
@@ -253,12 +253,11 @@ def merge_sources(spark: SparkSession, root: str) -> DataFrame:
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
     """The player-season panel over the preset's seasons, built by the gated panel job.
 
-    The job reports the gate's findings and commits the table (named by the season range,
-    in a new folder under the shared folder) only when nothing is fatal; the panel rows
-    are returned either way.
+    The job saves the gate's findings, and replaces the table named by the season range in
+    the shared folder only when nothing is fatal; the panel rows are returned either way.
     """
     return run_panel_job(spark, season_tables(spark, root, FIRST_SEASON, LAST_SEASON),
-                         job_folder(spark, "panel"), raise_on_fatal=False)
+                         f"{shared_folder(spark)}/panels", raise_on_fatal=False)
 
 
 def name_key_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +383,7 @@ def audit_target_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_shuffled_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Feature correlations with shuffled targets, warning above the limit."""
-    return V.audit_shuffled_correlation(_features(spark, root))
+    return V.audit_shuffled_correlation(_stable(_features(spark, root)))
 
 
 def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -398,8 +397,10 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
-    """All feature-table findings in report form."""
-    return V.validate_features(_stable(_features(spark, root)))
+    """All feature-table findings in report form; logs features that correlate with shuffled targets."""
+    features = _stable(_features(spark, root))
+    warn_shuffled(features)
+    return V.validate_features(features)
 
 
 def project_next_season(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.config import PANEL_GATE
 from panelwright.operators import clean as C
 from panelwright.operators.aggregate import passer_season_stats
 from panelwright.operators.audit import validate_panel
@@ -28,11 +29,12 @@ log = logging.getLogger(__name__)
 
 
 class QualityGateError(ValueError):
-    """A quality gate found at least one fatal finding; ``report`` is the findings DataFrame."""
+    """A quality gate found a fatal finding; ``report`` has all findings and ``rows`` the refused rows."""
 
-    def __init__(self, message: str, report: DataFrame):
+    def __init__(self, message: str, report: DataFrame, rows: DataFrame | None = None):
         super().__init__(message)
         self.report = report
+        self.rows = rows
 
 
 def build_panel(inputs: SeasonInputs) -> DataFrame:
@@ -50,41 +52,39 @@ def panel_table_path(root: str, first: int, last: int) -> str:
     return f"{root.rstrip('/')}/qb_panel_{first}_{last}"
 
 
-def gate(report: DataFrame, what: str, preview: int = 50) -> DataFrame:
+def gate(report: DataFrame, what: str, rows: DataFrame | None = None, save_to: str | None = None,
+         limits: dict[str, float] | None = None) -> DataFrame:
     """Raise :class:`QualityGateError` if the findings report has a fatal finding.
 
-    The report is checkpointed, the fatal findings are counted on the executors, and only
-    the first ``preview`` findings (fatal first) are brought to the driver for the log, so
-    a report with a finding per repeated key never has to fit there. Returns the report.
+    The whole report is kept: checkpointed and, with ``save_to``, committed as a table there
+    before anything is raised. The log gets the number of findings of each check, which does
+    not grow with the data, and a warning for each check in ``limits`` whose value is above
+    its limit. Returns the report.
     """
     report = checkpoint(report)
-    n_fatal = report.where("fatal").count()
-    for r in report.orderBy(report["fatal"].desc(), "check", "subject").take(preview):
-        log.log(logging.ERROR if r["fatal"] else logging.WARNING,
-                "%s finding %s %s = %s", what, r["check"], r["subject"], r["value"])
+    if save_to:
+        versioned.commit(report.sparkSession, report, save_to, "check")
+    counts = report.groupBy("check", "fatal").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("most")).collect()
+    for r in sorted(counts, key=lambda r: (not r["fatal"], r["check"])):
+        log.log(logging.ERROR if r["fatal"] else logging.INFO, "%s: %d finding(s) of %s", what, r["n"], r["check"])
+        limit = (limits or {}).get(r["check"])
+        if limit is not None and r["most"] is not None and r["most"] > limit:
+            log.warning("%s: %s is %.2f, above %.2f", what, r["check"], r["most"], limit)
+    n_fatal = sum(r["n"] for r in counts if r["fatal"])
     if n_fatal:
-        raise QualityGateError(f"{what}: {n_fatal} fatal finding(s)", report)
+        raise QualityGateError(f"{what}: {n_fatal} fatal finding(s)", report, rows)
     return report
 
 
-def write_panel(spark: SparkSession, panel: DataFrame, table_root: str,
-                raise_on_fatal: bool = True) -> DataFrame:
+def write_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataFrame:
     """Gate the panel, then replace the committed table at ``table_root``.
 
-    The panel is checkpointed first (to the session's shared checkpoint folder) so that
-    the gate and the write read the same rows without recomputing the plan. On a fatal
-    finding nothing is written and :class:`QualityGateError` carries the findings; with
-    ``raise_on_fatal=False`` the error is logged instead and the checkpointed panel rows
-    are returned unwritten.
+    The panel is checkpointed first, so the gate and the write read the same rows. All
+    findings are saved at ``<table_root>_findings`` either way. On a fatal one the panel
+    table stays as it was and :class:`QualityGateError` carries the findings and the rows.
     """
     stable = checkpoint(panel)
-    try:
-        gate(validate_panel(stable), "panel")
-    except QualityGateError as err:
-        if raise_on_fatal:
-            raise
-        log.error("%s; the panel table at %s was not written", err, table_root)
-        return stable
+    gate(validate_panel(stable), "panel", stable, f"{table_root}_findings", {"unmatched": PANEL_GATE.unmatched_limit_pct})
     versioned.commit(spark, stable, table_root, "season")
     return versioned.read(spark, table_root)
 

@@ -15,7 +15,7 @@ from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON, FeatureSpec
 from panelwright.operators.audit import audit_shuffled_correlation, validate_features
 from panelwright.operators.features import build_features
 from panelwright.operators.history import sort_panel
-from panelwright.plans.panel import build_panel, gate, panel_table_path, write_panel
+from panelwright.plans.panel import QualityGateError, build_panel, gate, panel_table_path, write_panel
 from panelwright.session import checkpoint
 from panelwright.sources.season_files import write_csv
 from panelwright.sources.tables import SeasonInputs
@@ -27,21 +27,31 @@ def run_panel_job(spark: SparkSession, inputs: SeasonInputs, out_root: str,
                   first: int = FIRST_SEASON, last: int = LAST_SEASON, csv: bool = False,
                   raise_on_fatal: bool = True) -> DataFrame:
     """Raw inputs of seasons ``first..last`` to the committed, gated panel table named by
-    the season range. Returns the panel rows (see :func:`write_panel` for a fatal gate)."""
+    the season range. Returns the panel rows. A fatal finding raises, or with
+    ``raise_on_fatal=False`` is logged, and nothing but the findings is written."""
     table = panel_table_path(out_root, first, last)
-    panel = write_panel(spark, build_panel(inputs.seasons(first, last)), table, raise_on_fatal)
+    try:
+        panel = write_panel(spark, build_panel(inputs.seasons(first, last)), table)
+    except QualityGateError as err:
+        if raise_on_fatal:
+            raise
+        log.error("%s; the panel table at %s was not written", err, table)
+        return err.rows
     if csv:
         write_csv(sort_panel(panel), f"{table}_csv")
     return panel
 
 
-def check_features(features: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
-    """Gate the feature table (raises on a fatal finding) and log shuffled-target warnings
-    (one row per feature and target pair at most)."""
-    report = gate(validate_features(features, spec), "features")
+def warn_shuffled(features: DataFrame, spec: FeatureSpec = FEATURES) -> None:
+    """Log a warning for each feature that correlates with a shuffled target."""
     for r in audit_shuffled_correlation(features, spec=spec).where("warn").collect():
         log.warning("feature %s correlates %.2f with shuffled %s", r.feature, r.corr, r.target)
-    return report
+
+
+def check_features(features: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
+    """Gate the feature table (raises on a fatal finding) after the shuffled-target warnings."""
+    warn_shuffled(features, spec)
+    return gate(validate_features(features, spec), "features", features)
 
 
 def run_feature_job(spark: SparkSession, panel: DataFrame, out_root: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +11,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or write intermediate tables put them here. The setting is read
-    from the session. When it is unset, a single-machine session (``local[...]``) gets a
-    new temporary folder; on a cluster that would not be shared, so it is an error.
+    from the session; without it (and without a checkpoint folder set on the context) no
+    folder is known to be shared, so it is an error.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="panelwright-")
-        sc.setCheckpointDir(folder)
-    elif sc.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 

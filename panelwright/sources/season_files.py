@@ -105,9 +105,20 @@ def union_seasons(frames: list[DataFrame]) -> DataFrame:
 
 def scan_play_files(spark: SparkSession, path_template: str, years: Iterable[int],
                     flag_col: str = "qb_dropback") -> DataFrame:
-    """One Parquet file per year, keeping rows whose flag equals 1; ``season`` from the data."""
-    paths = [path_template.format(year=y) for y in years]
-    return spark.read.parquet(*paths).where(F.col(flag_col) == 1)
+    """One Parquet file per year, keeping rows whose flag equals 1; ``season`` from the data.
+
+    Years are aligned by column name. A column that some years lack is null there, and one
+    whose number type changes over the years becomes a double.
+    """
+    frames = [spark.read.parquet(path_template.format(year=y)) for y in years]
+    types: dict[str, set[str]] = {}
+    for df in frames:
+        for name, kind in df.dtypes:
+            types.setdefault(name, set()).add(kind)
+    numbers = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    mixed = [c for c, kinds in types.items() if len(kinds) > 1 and kinds <= numbers]
+    frames = [df.withColumns({c: F.col(c).cast("double") for c in mixed if c in df.columns}) for df in frames]
+    return union_seasons(frames).where(F.col(flag_col) == 1)
 
 
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:

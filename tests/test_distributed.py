@@ -1,8 +1,11 @@
 """Jobs without reference SQL, checked against brute force or their stated bounds."""
 
+import random
+
 from compare import duck
 from panelwright.plans.reference_sql import QUERY_SQL
 from panelwright.operators import identity as I
+from panelwright.operators.components import connected_components
 from panelwright.plans import jobs
 
 
@@ -28,11 +31,18 @@ def test_components_small_graph(spark):
     nodes = spark.createDataFrame([(n,) for n in "abcdefg"], "node string")
     pairs = [("a", "b"), ("b", "c"), ("e", "d"), ("f", "c")]
     edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src string, dst string")
-    got = {r.node: r.component for r in I.connected_components(nodes, edges).collect()}
+    got = {r.node: r.component for r in I.identity_components(nodes, edges).collect()}
     want = _union_find(list("abcdefg"), pairs)
     assert got == {n: c for n, (c, _) in want.items()}
 
 
+def test_long_chain_in_adverse_order_is_one_component(spark):
+    order = random.Random(1).sample(range(1000), 1000)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    got = connected_components(chain).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+
+
 def test_identity_clusters_match_union_find(spark, data_root):
     for folder in ("sf0.01", "odd"):
         root = f"{data_root}/{folder}"
@@ -87,7 +97,7 @@ def test_distinct_passers_within_five_percent(spark, sf001):
 
 
 def test_projection_beats_carrying_yards_forward(spark, data_root):
-    for folder in ("sf0.01", "sf0.1"):
+    for folder in ("sf0.01", "sf0.1", "odd"):
         root = f"{data_root}/{folder}"
         feats = jobs.build_features(spark, root)
         pred = jobs.project_next_season(spark, root)
@@ -99,7 +109,7 @@ def test_projection_beats_carrying_yards_forward(spark, data_root):
         scored = [r for r in rows if r.target_yds is not None and r.yds is not None]
         model = sum(abs(r.predicted_yds - r.target_yds) for r in scored)
         naive = sum(abs(r.yds - r.target_yds) for r in scored)
-        assert model <= naive + 1e-6
+        assert model < naive  # equal if the predictions were the yards themselves
 
 
 def test_shuffled_correlation_covers_every_pair(spark, sf001):

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,22 @@ def test_panel_job_commits_a_clean_panel(spark, scratch):
     panel = run_panel_job(spark, inputs, scratch, 2019, 2020)
     assert panel.count() == 6
     assert versioned.exists(spark, f"{scratch}/qb_panel_2019_2020")
+
+
+def test_refused_panel_keeps_every_finding_and_writes_nothing_else(spark, scratch, monkeypatch, caplog):
+    from panelwright.plans import training
+
+    # 60 repeated keys, made up for the test; half of the rows have no play data.
+    rows = [(2020, f"p{i}", f"P {i}", None if i % 2 else 0.1) for i in range(60) for _ in range(2)]
+    panel = spark.createDataFrame(rows, "season int, pfr_id string, player string, qb_epa_mean double")
+    monkeypatch.setattr(training, "build_panel", lambda inputs: panel)
+
+    class Inputs:
+        def seasons(self, first, last):
+            return self
+
+    out = training.run_panel_job(spark, Inputs(), scratch, 2020, 2020, csv=True, raise_on_fatal=False)
+    assert out.count() == 120
+    assert versioned.read(spark, f"{scratch}/qb_panel_2020_2020_findings").where("fatal").count() == 60
+    assert os.listdir(scratch) == ["qb_panel_2020_2020_findings"]
+    assert "unmatched is 50.00, above 10.00" in caplog.text

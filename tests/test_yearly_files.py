@@ -54,3 +54,13 @@ def test_panel_from_yearly_files(spark, sf001, scratch):
     diff = compare([tuple(r) for r in from_files.collect()], from_files.columns,
                    [tuple(r) for r in from_tables.collect()], from_tables.columns)
     assert diff is None, diff
+
+
+def test_play_files_of_differing_years_align_by_name(spark, scratch):
+    from panelwright.sources.season_files import scan_play_files
+
+    # Made-up plays: the second year has a new column and wider numbers.
+    spark.sql("select 2020 season, 1 qb_dropback, 7 air_yards").write.parquet(f"{scratch}/2020")
+    spark.sql("select true was_pressure, 2021 season, 6.5D air_yards, 1D qb_dropback").write.parquet(f"{scratch}/2021")
+    got = scan_play_files(spark, scratch + "/{year}", [2020, 2021]).orderBy("season")
+    assert [(r.season, r.air_yards, r.was_pressure) for r in got.collect()] == [(2020, 7.0, None), (2021, 6.5, True)]
