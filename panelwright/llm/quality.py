@@ -16,10 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.staging import stage_table
+from panelwright.llm.staging import bits_at, collect_bits, stage_table
 
 #: Printable ASCII characters and the line break have their own symbol, others share the rest.
 SYMBOLS = 128
+#: Size of the tables that tell trusted documents by a hash of their id, as a power of two. In
+#: smaller ones more documents share a place with others and are joined; no result changes.
+PLACE_BITS = 26
 _POINTS = np.arange(1 << 16)
 _SYMBOL = np.where((_POINTS >= 32) & (_POINTS < 127), _POINTS - 30, np.where(_POINTS == 10, 1, 97 + _POINTS % 31)).astype(np.int64)
 
@@ -119,16 +122,44 @@ def surprise(model) -> Column:
     return score("text")
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The column ``text`` of the documents named by ``trusted`` (trusted_id), without moving most texts.
+
+    Each document has one of ``2 ** PLACE_BITS`` places by a hash of its id. Where all documents
+    of a place are trusted, or none, the place decides. Only texts from the other places are
+    joined with the trusted ids.
+    """
+    place = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    ids = docs.select("doc_id", place.alias("slot")).join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+    known = F.col("trusted_id").isNotNull()
+    places = stage_table(ids.groupBy("slot").agg(F.every(known).alias("all"), F.some(known).alias("any")).where("any"), "trusted_places")
+    tables = docs.sparkSession.sparkContext.broadcast(
+        [collect_bits(places.where(rows), PLACE_BITS) for rows in ("all", "not all")])
+
+    def at(which: int) -> Column:
+        @F.pandas_udf("boolean")
+        def found(slots: pd.Series) -> pd.Series:
+            return pd.Series(bits_at(tables.value[which], slots.to_numpy().astype(np.uint64)))
+
+        return found(place)
+
+    docs = docs.select("doc_id", "text")
+    mixed = docs.where(at(1)).join(trusted, F.col("doc_id") == F.col("trusted_id"), "leftsemi")
+    return docs.where(at(0)).select("text").unionAll(mixed.select("text"))
+
+
 def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Train on the documents named by ``trusted`` (trusted_id) and score all: ``doc_id``, ``lang``, ``mean``, ``error``."""
-    texts = docs.join(trusted, docs["doc_id"] == trusted["trusted_id"]).select("text")
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(texts))
+    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(trusted_texts(docs, trusted)))
     return docs.select("doc_id", "lang", surprise(model).alias("s")).select("doc_id", "lang", "s.*")
 
 
 def _at_least() -> Column:
-    """A text's surprise less two standard errors, so that a short text is not judged by chance."""
-    return F.col("mean") - 2 * F.col("error")
+    """A text's surprise less two standard errors, so that a short text is not judged by chance.
+
+    Rounding leaves few different values, whatever the corpus, so exact quantiles stay cheap.
+    """
+    return F.round(F.col("mean") - 2 * F.col("error"), 3)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.999, slack: float = 0.2) -> DataFrame:
@@ -145,9 +176,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.999,
     every text is kept. Repeated rows are judged each.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted_id")).distinct()
+    trusted = stage_table(trusted, "trusted_ids")
     scores = stage_table(score_documents(docs, trusted), "quality_scores")
     known = scores.join(trusted, scores["doc_id"] == trusted["trusted_id"]).where("mean is not null")
-    limit = F.percentile_approx(_at_least(), F.lit(quantile), F.lit(10000)) + slack
+    limit = F.percentile(_at_least(), F.lit(quantile)) + slack
     overall = known.agg(limit).head()[0]
     limits = stage_table(known.where("lang is not null").groupBy(F.col("lang").alias("of")).agg(limit.alias("own")), "quality_limits")
     judged = scores.join(limits, scores["lang"] == limits["of"], "left").withColumn(

@@ -22,14 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.staging import stage_table, text_portions
+from panelwright.llm.staging import bits_at, collect_bits, stage_table, text_portions
 
 GRAM = 64
 #: Size of the table of repeated first digits, as a power of two. A fuller table lets more
 #: suffixes through to the second pass and changes no result.
 FILTER_BITS = 26
-#: Bits of that table put together in one row.
-CHUNK = 1 << 16
 #: Bytes of text for each bucket of the second pass, which bounds the memory of a bucket.
 BUCKET_BYTES = 1 << 24
 
@@ -99,22 +97,7 @@ def _repeated_digits(docs: DataFrame, length: int) -> np.ndarray:
 
     counts = docs.select("text").mapInPandas(count, "digit long, n long").groupBy("digit").agg(F.sum("n").alias("n"))
     slot = F.col("digit").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-
-    @F.pandas_udf("binary")
-    def packed(bits: pd.Series) -> pd.Series:
-        out = []
-        for places in bits:
-            chunk = np.zeros(CHUNK, np.uint8)
-            chunk[places] = 1
-            out.append(np.packbits(chunk, bitorder="little").tobytes())
-        return pd.Series(out)
-
-    chunks = (counts.where("n > 1").groupBy(F.floor(slot / CHUNK).alias("chunk"))
-                    .agg(F.collect_set((slot % CHUNK).cast("int")).alias("bits")).select("chunk", packed("bits").alias("bits")))
-    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in chunks.toLocalIterator():
-        table[row["chunk"] * CHUNK // 8:(row["chunk"] + 1) * CHUNK // 8] = np.frombuffer(row["bits"], np.uint8)
-    return table.view("<u8")
+    return collect_bits(counts.where("n > 1").select(slot.alias("slot")), FILTER_BITS)
 
 
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +126,7 @@ def _survivors(table, length: int, buckets: int):
                     continue
                 own, _ = first_digits(data, length)
                 slot = own & np.uint64((1 << FILTER_BITS) - 1)
-                at = np.flatnonzero(known[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                at = np.flatnonzero(bits_at(known, slot))
                 if len(at):
                     hashes.append(_mixed(rolling_hashes(data, length, 1)[at] + own[at]))
                     digits.append(own[at])

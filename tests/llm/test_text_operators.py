@@ -262,6 +262,15 @@ def test_shards_are_raw_rows_in_slot_order(documents, scratch):
         assert open(f"{folder}/{part}", "rb").read() == b"".join(bytes(r.ids) for r in rows if r.shard == shard)
 
 
+def test_trusted_texts_are_exact_where_documents_share_places(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PLACE_BITS", 16)
+    docs = spark.range(60000).selectExpr("id as doc_id", "string(id) as text", "1 as trusted_id").unionByName(
+        spark.createDataFrame([(None, "no id", 1), (3, "3", 1), (3, None, 1)], "doc_id long, text string, trusted_id int"))
+    trusted = spark.range(0, 90000, 3).toDF("trusted_id")
+    found = [r.text for r in quality.trusted_texts(docs, trusted).collect()]
+    assert sorted(found, key=str) == sorted([str(i) for i in range(0, 60000, 3)] + ["3", None], key=str)
+
+
 def test_quality_model_tells_junk_from_prose(spark, documents):
     rng = random.Random(11)
     good = [(i, prose(rng, rng.randrange(1, 80)), "en" if i % 2 else None) for i in range(400)]
