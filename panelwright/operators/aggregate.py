@@ -1,10 +1,7 @@
 """Roll play-by-play events up to passer, team and week grains.
 
-All roll-ups aggregate partially on the map side, so a passer who holds a large share
-of all plays costs one partial row per map task, not one task holding all of his plays.
-``avg``, ``count``, ``percentile_approx`` and ``approx_count_distinct`` run as hash
-aggregates; the earliest-name ``min_by`` keeps text in its buffer, which makes the
-passer roll-up a sort-based aggregate, still partial.
+All roll-ups are hash aggregates, partial on the map side, so a passer who holds a large
+share of all plays costs a few partial rows per map task, not one task holding all of his plays.
 """
 
 from __future__ import annotations
@@ -16,24 +13,35 @@ from panelwright.config import PLAYS, PlaySpec
 from panelwright.operators.clean import clean_plays, dropbacks
 
 
-def _earliest(col: str, order_cols: tuple[str, ...]) -> Column:
-    """Value of ``col`` on the group's earliest row by ``order_cols`` (nulls last)."""
-    key = []
-    for c in order_cols:
-        key += [F.col(c).isNull(), F.col(c)]
-    return F.min_by(F.col(col), F.struct(*key, F.col(col)))
+def _play_order(spec: PlaySpec) -> Column:
+    """A play's place in time as one number: its time, then its play number, nulls last.
+
+    A number has a fixed width, so its minimum can be kept in a hash aggregate; a struct cannot.
+    The factor is wider than the range of play numbers.
+    """
+    time, number = spec.order_cols
+    return F.expr(f"coalesce(unix_micros({time}), 4000000000000000000) * 20000000000000000000BD "
+                  f"+ coalesce({number}, 9223372036854775807)")
 
 
 def aggregate_plays(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
     """One row per (season, passer) over cleaned dropbacks (with ordering columns).
 
     ``n_dropbacks`` counts rows, including rows whose metrics are null; the means skip
-    nulls. The name is taken from the group's earliest row.
+    nulls. The name is taken from the group's earliest row. A passer has few spellings of
+    his name, so the plays are summed by name first, and a small second step picks one.
     """
-    return clean.groupBy(spec.period_col, spec.entity_col).agg(
-        _earliest(spec.name_col, spec.order_cols).alias(spec.name_col),
-        *[F.avg(v).alias(spec.rate_name if v == spec.rate_flag else f"{v}_mean") for v in spec.values],
-        F.count(F.lit(1)).alias("n_dropbacks"),
+    keys = [spec.period_col, spec.entity_col]
+    spelled = clean.groupBy(*keys, spec.name_col).agg(
+        F.min(_play_order(spec)).alias("__first"),
+        F.count(F.lit(1)).alias("__rows"),
+        *[f(v).alias(f"__{f.__name__}_{v}") for v in spec.values for f in (F.sum, F.count)],
+    )
+    return spelled.groupBy(*keys).agg(
+        F.min_by(F.col(spec.name_col), F.struct("__first", spec.name_col)).alias(spec.name_col),
+        *[F.try_divide(F.sum(f"__sum_{v}"), F.sum(f"__count_{v}")).alias(
+            spec.rate_name if v == spec.rate_flag else f"{v}_mean") for v in spec.values],
+        F.sum("__rows").alias("n_dropbacks"),
     )
 
 

@@ -62,7 +62,14 @@ def _per_column(df: DataFrame, cols: Sequence[str], name: str, agg_sql: str,
     """``(column_name, name)`` per listed column, ``agg_sql`` aggregated over the long form."""
     if not cols:
         return df.sparkSession.createDataFrame([], f"column_name STRING, {name} BIGINT")
-    return long_form(df, cols, ids).groupBy("column_name").agg(F.expr(agg_sql).alias(name))
+    found = long_form(df, cols, ids).groupBy("column_name").agg(F.expr(agg_sql).alias(name))
+    return _every(cols, "column_name", found, [name])
+
+
+def _every(names: Sequence[str], key: str, found: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """``found`` with a row for each of ``names``; those without rows, as in an empty table, count 0."""
+    spine = found.sparkSession.range(1).selectExpr("explode(array(" + ", ".join(map(_lit, names)) + f")) AS {key}")
+    return spine.join(found, key, "left").fillna(0, list(counts))
 
 
 # --------------------------------------------------------------------------- panel
@@ -231,7 +238,7 @@ def feature_summary_stats(df: DataFrame) -> DataFrame:
     finite values. One pass over a long (column, value) form."""
     long = long_form(df, numeric_columns(df))
     fin = "CASE WHEN abs(v) != double('inf') THEN v END"
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.expr("count_if(v IS NULL)").alias("n_null"),
         F.expr("count_if(abs(v) = double('inf'))").alias("n_infinite"),
         F.expr(f"count({fin})").alias("n_values"),
@@ -240,6 +247,7 @@ def feature_summary_stats(df: DataFrame) -> DataFrame:
         F.expr(f"min({fin})").alias("min"),
         F.expr(f"max({fin})").alias("max"),
     )
+    return _every(numeric_columns(df), "column_name", found, ["n_null", "n_infinite", "n_values"])
 
 
 def feature_columns(df: DataFrame, input_cols: Sequence[str] | None = None,
@@ -280,7 +288,7 @@ def _pair_correlations(df: DataFrame, features: Sequence[str], targets: Sequence
         y = ident(t)
         aggs += [f"regr_count({y}, x) AS n{i}", f"regr_sxx({y}, x) AS sxx{i}",
                  f"regr_syy({y}, x) AS syy{i}", f"regr_sxy({y}, x) AS sxy{i}"]
-    agg = long.groupBy("feature").agg(*[F.expr(a) for a in aggs])
+    agg = _every(features, "feature", long.groupBy("feature").agg(*[F.expr(a) for a in aggs]), [])
     pairs = []
     for i, t in enumerate(targets):
         corr = (f"CASE WHEN n{i} >= 2 AND sxx{i} > 0 AND syy{i} > 0 "

@@ -84,10 +84,9 @@ def next_period_targets(df: DataFrame, stats: Sequence[str], w: WindowSpec, peri
 
 
 def drop_single_period(df: DataFrame, entity: str) -> DataFrame:
-    """Keep entities that have two or more rows (a key-count aggregate, then a semi join)."""
-    many = (df.groupBy(entity).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-              .select(F.col(entity).alias("__e")))
-    return df.join(many, F.col(entity).eqNullSafe(F.col("__e")), "left_semi")
+    """Keep entities that have two or more rows, counted in a window so that ``df`` is read once."""
+    return (df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(entity)))
+              .where("__n > 1").drop("__n"))
 
 
 def warmup_zero(df: DataFrame, cols: Sequence[str], exp_col: str = "experience") -> DataFrame:

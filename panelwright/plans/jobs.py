@@ -24,6 +24,7 @@ from panelwright.operators import plays as P
 from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
+from panelwright.plans.panel import publish_clean_panel as _publish_clean_panel
 from panelwright.plans.training import run_panel_job, warn_shuffled
 from panelwright.session import checkpoint, job_folder, shared_folder
 from panelwright.sources import versioned
@@ -260,6 +261,15 @@ def build_panel(spark: SparkSession, root: str) -> DataFrame:
                          f"{shared_folder(spark)}/panels", raise_on_fatal=False)
 
 
+def publish_clean_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel without rows that contradict each other, published in the shared folder.
+
+    Unlike ``build_panel``, which refuses the whole panel for one repeated key, this sets the
+    rows of repeated keys aside, in a table of their own, and publishes the rest.
+    """
+    return _publish_clean_panel(spark, _panel(spark, root), f"{shared_folder(spark)}/published/qb_panel")
+
+
 def name_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Season name keys shared by several passers or several players."""
     return L.name_key_collisions(clean_passing(spark, root), _passers(spark, root))
@@ -267,7 +277,7 @@ def name_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_names_report(spark: SparkSession, root: str) -> DataFrame:
     """Passing rows with no passer and passers with no passing row."""
-    return L.unmatched_names_report(clean_passing(spark, root), _passers(spark, root))
+    return L.unmatched_names_report(clean_passing(spark, root), _stable(_passers(spark, root)))
 
 
 def resolve_player_identities(spark: SparkSession, root: str) -> DataFrame:
@@ -278,10 +288,9 @@ def resolve_player_identities(spark: SparkSession, root: str) -> DataFrame:
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per season, rows of each cleaned source and of the panel, and linked panel rows."""
     inputs = season_tables(spark, root, FIRST_SEASON, LAST_SEASON)
-    return S.source_coverage(
-        spark, FIRST_SEASON, LAST_SEASON,
-        C.clean_passing(inputs.passing), C.clean_advanced_passing(inputs.advanced),
-        C.clean_rushing(inputs.rushing), A.passer_season_stats(inputs.plays), _build_panel(inputs))
+    sources = (C.clean_passing(inputs.passing), C.clean_advanced_passing(inputs.advanced),
+               C.clean_rushing(inputs.rushing), _stable(A.passer_season_stats(inputs.plays)))
+    return S.source_coverage(spark, FIRST_SEASON, LAST_SEASON, *sources, L.merge_sources(*sources))
 
 
 # --------------------------------------------------------------------- panel reports

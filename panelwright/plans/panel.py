@@ -11,7 +11,7 @@ season's inputs, which is what makes a partial refresh exact.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,13 +89,61 @@ def write_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataF
     return versioned.read(spark, table_root)
 
 
+def split_contested(panel: DataFrame, keys: Sequence[str] = ("player", "pfr_id"), period: str = "season",
+                    nulls_equal: Sequence[str] = ("player",)) -> DataFrame:
+    """The distinct rows of ``panel`` with ``repeated_key``: which of ``keys`` other rows of the season share.
+
+    It is null for rows that nothing contradicts. Nulls count as a shared value only in the keys
+    ``nulls_equal``: two rows without a player clash, two without an id do not.
+    """
+    rows = checkpoint(panel.distinct())
+    marks = []
+    for key in keys:
+        shared = rows.groupBy(F.col(period).alias(f"__{key}_period"), F.col(key).alias(f"__{key}")).agg(
+            F.count(F.lit(1)).alias(f"__{key}_n")).where(f"__{key}_n > 1")
+        if key not in nulls_equal:
+            shared = shared.where(F.col(f"__{key}").isNotNull())
+        rows = rows.join(shared, (F.col(period) == F.col(f"__{key}_period")) & F.col(key).eqNullSafe(F.col(f"__{key}")), "left")
+        marks.append(F.when(F.col(f"__{key}_n").isNotNull(), F.lit(key)))
+    return rows.select(*panel.columns, F.nullif(F.concat_ws(", ", *marks), F.lit("")).alias("repeated_key"))
+
+
+def publish_clean_panel(spark: SparkSession, panel: DataFrame, table_root: str) -> DataFrame:
+    """Publish the rows of ``panel`` that no other row contradicts, behind the quality gate.
+
+    The others go to the table ``<table_root>_quarantine`` with the key that repeats. Both
+    tables replace those of an earlier run. Returns the published table.
+    """
+    rows = checkpoint(split_contested(panel))
+    versioned.commit(spark, rows.where("repeated_key IS NOT NULL"), f"{table_root}_quarantine", "season")
+    return write_panel(spark, rows.where("repeated_key IS NULL").drop("repeated_key"), table_root)
+
+
+def accepted_seasons(fresh: DataFrame, table_root: str, seasons: Iterable[int]) -> list[int]:
+    """Those of ``seasons`` whose rows in ``fresh`` pass the quality gate, each judged by itself.
+
+    Each season's findings are saved at ``<table_root>_findings_<season>``, refused or not.
+    """
+    accepted = []
+    for season in seasons:
+        rows = fresh.where(F.col("season") == season)
+        try:
+            gate(validate_panel(rows), f"panel season {season}", rows, f"{table_root}_findings_{season}",
+                 {"unmatched": PANEL_GATE.unmatched_limit_pct})
+            accepted.append(season)
+        except QualityGateError as err:
+            log.error("%s; season %d keeps its earlier rows", err, season)
+    return accepted
+
+
 def refresh_panel_seasons(spark: SparkSession, inputs: SeasonInputs, table_root: str,
-                          seasons: Iterable[int] | None = None) -> DataFrame:
+                          seasons: Iterable[int] | None = None, gated: bool = True) -> DataFrame:
     """Recompute ``seasons`` (default: the latest season of the passing input) and replace
     only those partitions of the committed panel; other seasons keep their files.
 
-    The new rows are committed atomically, so a stopped run leaves the table as it was.
-    Running twice gives the same table. Returns the whole table after the refresh.
+    A season whose new rows have a fatal finding keeps its earlier rows; ``gated=False`` takes
+    new rows whatever they hold. They are committed atomically, so a stopped run leaves the
+    table as it was. Running twice gives the same table. Returns the whole table after the refresh.
     """
     if seasons is None:
         latest = inputs.passing.agg(F.max("season")).head()[0]
@@ -104,5 +152,10 @@ def refresh_panel_seasons(spark: SparkSession, inputs: SeasonInputs, table_root:
         chosen = sorted({int(s) for s in seasons})
     if chosen:
         fresh = build_panel(inputs.only(chosen))
+        if gated:
+            fresh = checkpoint(fresh)
+            chosen = accepted_seasons(fresh, table_root, chosen)
+            fresh = fresh.where(F.col("season").isin(chosen))
+    if chosen:
         versioned.commit(spark, fresh, table_root, "season", replace=chosen)
     return versioned.read(spark, table_root)

@@ -127,8 +127,8 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV dataset (a folder of part files) with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a CSV dataset (a folder of part files) with a header row; ``path`` must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def yearly_inputs(spark: SparkSession, passing: str, advanced: str, rushing: str, plays: str,

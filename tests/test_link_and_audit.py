@@ -134,7 +134,7 @@ def test_refused_panel_keeps_every_finding_and_writes_nothing_else(spark, scratc
         def seasons(self, first, last):
             return self
 
-    out = training.run_panel_job(spark, Inputs(), scratch, 2020, 2020, csv=True, raise_on_fatal=False)
+    out = training.run_panel_job(spark, Inputs(), scratch, 2020, 2020, csv=f"{scratch}/panel_csv", raise_on_fatal=False)
     assert out.count() == 120
     assert versioned.read(spark, f"{scratch}/qb_panel_2020_2020_findings").where("fatal").count() == 60
     assert os.listdir(scratch) == ["qb_panel_2020_2020_findings"]

@@ -36,5 +36,13 @@ def test_feature_plan_stays_on_the_jvm(spark, sf001):
 
 def test_passer_history_needs_one_window_exchange(spark, sf001):
     plan = _plan(spark, jobs.history_features(spark, sf001), "simple")
-    # One exchange for the roll-up by (season, passer), one for the passer windows.
-    assert plan.count("Exchange hashpartitioning") == 2
+    exchanges = [l for l in plan.split("\n") if "Exchange hashpartitioning" in l]
+    # Two for the roll-up, whose second only moves a row for each spelling of a name.
+    assert sum("hashpartitioning(season" in l for l in exchanges) == 2
+    assert sum("hashpartitioning(passer_player_id" in l for l in exchanges) == 1 and len(exchanges) == 3
+
+
+def test_plays_are_not_sorted_for_the_roll_up(spark, sf001):
+    plan = _plan(spark, jobs.passer_season_stats(spark, sf001), "simple")
+    over_plays = [l for l in plan.split("\n") if "(qb_epa#" in l and "Aggregate(" in l]
+    assert over_plays and all("HashAggregate" in l for l in over_plays)
