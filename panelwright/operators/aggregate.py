@@ -1,7 +1,7 @@
 """Roll play-by-play events up to passer, team and week grains.
 
 All roll-ups are hash aggregates, partial on the map side, so a passer who holds a large
-share of all plays costs a few partial rows per map task, not one task holding all of his plays.
+share of all plays costs a few partial rows per map task, not one task holding all those plays.
 """
 
 from __future__ import annotations
@@ -24,20 +24,18 @@ def _play_order(spec: PlaySpec) -> Column:
                   f"+ coalesce({number}, 9223372036854775807)")
 
 
-def aggregate_plays(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
-    """One row per (season, passer) over cleaned dropbacks (with ordering columns).
-
-    ``n_dropbacks`` counts rows, including rows whose metrics are null; the means skip
-    nulls. The name is taken from the group's earliest row. A passer has few spellings of
-    his name, so the plays are summed by name first, and a small second step picks one.
-    """
-    keys = [spec.period_col, spec.entity_col]
-    spelled = clean.groupBy(*keys, spec.name_col).agg(
+def sum_by_name(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
+    """Sums and counts over cleaned dropbacks for each passer season and spelling of the name."""
+    return clean.groupBy(spec.period_col, spec.entity_col, spec.name_col).agg(
         F.min(_play_order(spec)).alias("__first"),
         F.count(F.lit(1)).alias("__rows"),
         *[f(v).alias(f"__{f.__name__}_{v}") for v in spec.values for f in (F.sum, F.count)],
     )
-    return spelled.groupBy(*keys).agg(
+
+
+def join_names(spelled: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
+    """One row per (season, passer) from ``sum_by_name``, under the name on the earliest play."""
+    return spelled.groupBy(spec.period_col, spec.entity_col).agg(
         F.min_by(F.col(spec.name_col), F.struct("__first", spec.name_col)).alias(spec.name_col),
         *[F.try_divide(F.sum(f"__sum_{v}"), F.sum(f"__count_{v}")).alias(
             spec.rate_name if v == spec.rate_flag else f"{v}_mean") for v in spec.values],
@@ -45,6 +43,16 @@ def aggregate_plays(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
     )
 
 
+def aggregate_plays(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
+    """One row per (season, passer) over cleaned dropbacks (with ordering columns).
+
+    ``n_dropbacks`` counts rows, including rows whose metrics are null; the means skip
+    nulls. The name is taken from the group's earliest row. A passer has few spellings of
+    the name, so the plays are summed by name first, and a small second step picks one.
+    """
+    return join_names(sum_by_name(clean, spec), spec)
+
+
 def having_min_sample(df: DataFrame, col: str = "n_dropbacks", minimum: int = 50) -> DataFrame:
     """Keep groups whose sample size reaches ``minimum``."""
     return df.where(F.col(col) >= minimum)

@@ -19,12 +19,11 @@ committed offsets without losing or double counting rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.config import PLAYS, PlaySpec
-from panelwright.operators.aggregate import aggregate_plays
-from panelwright.operators.clean import clean_plays, dropbacks
+from panelwright.operators.aggregate import having_min_sample, join_names, passer_week_stats, sum_by_name
+from panelwright.operators.clean import clean_plays
 from panelwright.operators.plays import upsert_latest_versions
 from panelwright.sources import versioned
 
@@ -50,10 +49,13 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def stream_passer_season_stats(plays: DataFrame, table_root: str, checkpoint: str,
                                spec: PlaySpec = PLAYS, available_now: bool = True) -> StreamingQuery:
     """Keep the qualified passer-season table at ``table_root`` current from a play stream."""
-    agg = aggregate_plays(clean_plays(plays, spec, keep_order=True), spec)
-    qualified = agg.where(F.col("n_dropbacks") >= spec.min_events)
-    writer = qualified.writeStream.outputMode("complete").foreachBatch(
-        _commit_whole(table_root, spec.period_col))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        qualified = having_min_sample(join_names(batch, spec), "n_dropbacks", spec.min_events)
+        versioned.commit(batch.sparkSession, qualified, table_root, spec.period_col)
+
+    # The state holds one small row for each spelling of a passer's name; each batch joins them.
+    sums = sum_by_name(clean_plays(plays, spec, keep_order=True), spec)
+    writer = sums.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now)
 
 
@@ -61,14 +63,7 @@ def stream_passer_week_stats(plays: DataFrame, table_root: str, checkpoint: str,
                              spec: PlaySpec = PLAYS, available_now: bool = True) -> StreamingQuery:
     """Keep the passer-week table at ``table_root`` current from a play stream; a late play
     updates the week named by its own season and week columns."""
-    d = dropbacks(plays, spec)
-    agg = d.groupBy(F.col("season").cast("int").alias("season"),
-                    F.col("week").cast("int").alias("week"), spec.entity_col).agg(
-        F.count(F.lit(1)).alias("n_dropbacks"),
-        F.avg(F.nanvl(F.col("qb_epa"), F.lit(None))).alias("qb_epa_mean"),
-        F.avg(F.nanvl(F.col("cpoe"), F.lit(None))).alias("cpoe_mean"),
-        F.avg(F.col(spec.rate_flag).cast("double")).alias("pressure_rate"),
-    )
+    agg = passer_week_stats(plays, spec)
     writer = agg.writeStream.outputMode("complete").foreachBatch(_commit_whole(table_root, "season"))
     return _run(writer, checkpoint, available_now)
 
