@@ -8,7 +8,8 @@ the sort as soon as it stands alone:
    first ``length`` bytes. Neighbouring suffixes mostly share it, so few numbers tell which
    digits occur at one place only.
 2. The rest are dealt to buckets by that digit, and sorted in their bucket by a 64-bit hash of
-   all ``length`` bytes. Equal neighbours are repeats.
+   all ``length`` bytes. Equal neighbours are repeats. Where very many suffixes share a first
+   digit, as around a notice shorter than ``length``, that hash deals them to the buckets.
 
 Whole copies of a text are found first and take part once.
 """
@@ -85,8 +86,11 @@ def _bytes_of(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _repeated_digits(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit for each possible low end of a digit, set if a digit with it occurs at two places."""
+def _repeated_digits(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each possible low end of a digit, set if a digit with it occurs at two places; and the crowded digits.
+
+    A digit is crowded if its suffixes could fill a quarter of a bucket, so there are few.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_portions(batches):
@@ -96,8 +100,10 @@ def _repeated_digits(docs: DataFrame, length: int) -> np.ndarray:
                 yield pd.DataFrame({"digit": digits.view(np.int64), "n": n})
 
     counts = docs.select("text").mapInPandas(count, "digit long, n long").groupBy("digit").agg(F.sum("n").alias("n"))
+    repeated = stage_table(counts.where("n > 1"), "repeated_digits")
     slot = F.col("digit").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    return collect_bits(counts.where("n > 1").select(slot.alias("slot")), FILTER_BITS)
+    crowded = repeated.where(F.col("n") * (length - GRAM + 1) > BUCKET_BYTES // 4).select("digit").toPandas()["digit"]
+    return collect_bits(repeated.select(slot.alias("slot")), FILTER_BITS), crowded.to_numpy(np.int64).view(np.uint64)
 
 
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +124,7 @@ def _survivors(table, length: int, buckets: int):
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = table.value
+        known, crowded = table.value
         for batch in text_portions(batches):
             hashes, digits, places, docs = [], [], [], []
             for doc_id, data in zip(batch["doc_id"], map(_bytes_of, batch["text"])):
@@ -143,7 +149,7 @@ def _survivors(table, length: int, buckets: int):
             copy = np.zeros(len(h), bool)
             copy[order[1:]] = same
             rows = [(-1, b"", _pack(*_stretches(doc[again], place[again])))] if again.any() else []
-            bucket = (digit >> np.uint64(FILTER_BITS)) % np.uint64(buckets)
+            bucket = np.where(np.isin(digit, crowded), h, digit >> np.uint64(FILTER_BITS)) % np.uint64(buckets)
             order = np.flatnonzero(~copy)
             order = order[np.argsort(bucket[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=buckets, append=buckets).astype(bool))
