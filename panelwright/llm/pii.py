@@ -26,6 +26,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Most words of one span: each has a digit or ``@``, and a card number has 19 digits.
+LONGEST = 19
 SIGNAL = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 BRACKET = re.compile(r"\[(\w+) ([^\]]+)\]|(\S+)")
@@ -196,6 +198,33 @@ def _fits(kind: str, text: str) -> bool:
     return "@" in text[1:-1]
 
 
+def _parts(kind: str, text: str, words: list[tuple[int, int]], taken: list[Span]) -> list[Span]:
+    """Cut neighbouring words of one kind into spans that pass its check and lie beside those ``taken``.
+
+    As many words as possible are covered, then as few line breaks, by as few spans.
+    """
+    best: list[tuple[tuple[int, int, int], int, Span | None]] = [((0, 0, 0), 0, None)]
+    for b in range(1, len(words) + 1):
+        found = (best[b - 1][0], b - 1, None)
+        for a in range(max(0, b - LONGEST), b):
+            start, end = words[a][0], words[b - 1][1]
+            while start < end and not (text[start].isalnum() or text[start] in "(+"):
+                start += 1
+            while end > start and not text[end - 1].isalnum():
+                end -= 1
+            covered, breaks, spans = best[a][0]
+            rank = (covered + b - a, breaks - text.count("\n", start, end), spans - 1)
+            if rank > found[0] and _fits(kind, text[start:end]) and all(end <= s or e <= start for _, s, e in taken):
+                found = (rank, a, (kind, start, end))
+        best.append(found)
+    out, at = [], len(words)
+    while at:
+        _, at, span = best[at]
+        if span:
+            out.append(span)
+    return out[::-1]
+
+
 def find_spans(texts: list[str], model: ShapeModel) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the pattern spans and the spans that the model adds beside them."""
     base = [pattern_spans(t) for t in texts]
@@ -217,13 +246,7 @@ def find_spans(texts: list[str], model: ShapeModel) -> list[tuple[list[Span], li
         cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
         for a, b in zip(cuts, cuts[1:]):
             if labels[a]:
-                kind, start, end = KINDS[labels[a] - 1], where[a][0], where[b - 1][1]
-                while start < end and not (texts[i][start].isalnum() or texts[i][start] in "(+"):
-                    start += 1
-                while end > start and not texts[i][end - 1].isalnum():
-                    end -= 1
-                if _fits(kind, texts[i][start:end]) and all(end <= s or e <= start for _, s, e in base[i]):
-                    added[i].append((kind, start, end))
+                added[i] += _parts(KINDS[labels[a] - 1], texts[i], where[a:b], base[i])
     return list(zip(base, added))
 
 
