@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of raw tables: each takes ``(spark, root)`` and returns a DataFrame.
 
-``root`` holds ``documents``, ``embeddings`` and ``labels`` as ``<root>/<name>.parquet``.
+``root`` holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as ``<root>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.llm import mixing, packing, pii, quality, repeats, simhash, training_order, vectors
+from panelwright.llm import lexical, mixing, near_vectors, packing, pii, quality, repeats, simhash, training_order, vectors
 from panelwright.sources.tables import read_table
 
 
@@ -56,3 +56,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without long strings that occur more than once."""
     return repeats.kept_digests(read_table(spark, root, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every vector whose cosine with others is at least 0.9."""
+    return near_vectors.near_vector_groups(read_table(spark, root, "embeddings"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
