@@ -66,7 +66,9 @@ class PlaySpec:
     values: tuple[str, ...] = ("qb_epa", "cpoe", "air_yards", "was_pressure", "time_to_throw")
     rate_flag: str = "was_pressure"
     rate_name: str = "pressure_rate"
+    # A passer goes by the name on the first play: by place in the files where that is known, else by time.
     order_cols: tuple[str, ...] = ("snap_ts", "play_id")
+    file_position_col: str = "file_position"
     min_events: int = 50
 
 

@@ -13,21 +13,34 @@ from panelwright.config import PLAYS, PlaySpec
 from panelwright.operators.clean import clean_plays, dropbacks
 
 
-def _play_order(spec: PlaySpec) -> Column:
-    """A play's place in time as one number: its time, then its play number, nulls last.
+def _whole_number(df: DataFrame, name: str) -> str:
+    """SQL for a column's order as a whole number; a column that is missing puts all rows level."""
+    kind = dict(df.dtypes).get(name)
+    if kind is None:
+        return "0"
+    if kind in ("timestamp", "timestamp_ntz", "date"):
+        return f"unix_micros(CAST({name} AS TIMESTAMP))" if kind == "timestamp" else (
+            f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', CAST({name} AS TIMESTAMP_NTZ))")
+    return f"CAST({name} AS BIGINT)"
+
+
+def _play_order(df: DataFrame, spec: PlaySpec) -> Column:
+    """A play's place as one number: its place in the files if known, else its time, then its play number; nulls last.
 
     A number has a fixed width, so its minimum can be kept in a hash aggregate; a struct cannot.
     The factor is wider than the range of play numbers.
     """
-    time, number = spec.order_cols
-    return F.expr(f"coalesce(unix_micros({time}), 4000000000000000000) * 20000000000000000000BD "
-                  f"+ coalesce({number}, 9223372036854775807)")
+    if spec.file_position_col in df.columns:
+        return F.col(spec.file_position_col).cast("decimal(38,0)")
+    time, number = (_whole_number(df, c) for c in spec.order_cols)
+    return F.expr(f"CAST(coalesce({time}, 4000000000000000000) * 20000000000000000000BD "
+                  f"+ coalesce({number}, 9223372036854775807) AS DECIMAL(38,0))")
 
 
 def sum_by_name(clean: DataFrame, spec: PlaySpec = PLAYS) -> DataFrame:
     """Sums and counts over cleaned dropbacks for each passer season and spelling of the name."""
     return clean.groupBy(spec.period_col, spec.entity_col, spec.name_col).agg(
-        F.min(_play_order(spec)).alias("__first"),
+        F.min(_play_order(clean, spec)).alias("__first"),
         F.count(F.lit(1)).alias("__rows"),
         *[f(v).alias(f"__{f.__name__}_{v}") for v in spec.values for f in (F.sum, F.count)],
     )

@@ -172,5 +172,5 @@ def clean_plays(plays: DataFrame, spec: PlaySpec = PLAYS, keep_order: bool = Fal
           for v in spec.values],
     ]
     if keep_order:
-        cols += [F.col(c) for c in spec.order_cols]
+        cols += [F.col(c) for c in (spec.file_position_col, *spec.order_cols) if c in plays.columns]
     return out.select(*cols)

@@ -25,6 +25,7 @@ from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
 from panelwright.plans.panel import publish_clean_panel as _publish_clean_panel
+from panelwright.plans.panel import split_contested
 from panelwright.plans.training import run_panel_job, warn_shuffled
 from panelwright.session import checkpoint, job_folder, shared_folder
 from panelwright.sources import versioned
@@ -43,6 +44,11 @@ def _panel(spark: SparkSession, root: str) -> DataFrame:
     return _build_panel(season_tables(spark, root, FIRST_SEASON, LAST_SEASON))
 
 
+def _clean_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel rows that no other row contradicts."""
+    return split_contested(_panel(spark, root)).where("repeated_key IS NULL").drop("repeated_key")
+
+
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return X.build_features(_panel(spark, root))
 
@@ -416,3 +422,8 @@ def project_next_season(spark: SparkSession, root: str) -> DataFrame:
     """Projected next-season yards for the latest labelled season."""
     feats = checkpoint(_features(spark, root))
     return M.project_next_season(feats)
+
+
+def walk_forward_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Next-season stats projected for every player season from what was known at the time."""
+    return M.walk_forward_projections(_stable(_clean_panel(spark, root)))
