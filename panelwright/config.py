@@ -74,6 +74,14 @@ class PlaySpec:
 
 PLAYS = PlaySpec()
 
+# Columns and types of play-by-play files, whatever a year's own file holds.
+PLAY_SCHEMA = (
+    "play_id BIGINT, game_id STRING, season INT, week INT, file_year INT, posteam STRING, defteam STRING, qtr INT, down INT, "
+    "play_type STRING, qb_dropback DOUBLE, passer_player_id STRING, passer_player_name STRING, qb_epa DOUBLE, cpoe DOUBLE, "
+    "air_yards DOUBLE, yards_gained DOUBLE, was_pressure BOOLEAN, time_to_throw DOUBLE, play_desc STRING, snap_ts TIMESTAMP, "
+    "loaded_at TIMESTAMP"
+)
+
 
 @dataclass(frozen=True)
 class PanelGateSpec:

@@ -15,9 +15,9 @@ from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON, FeatureSpec
 from panelwright.operators.audit import audit_shuffled_correlation, feature_columns, validate_features
 from panelwright.operators.features import build_features
 from panelwright.operators.history import sort_panel
-from panelwright.plans.panel import QualityGateError, build_panel, gate, panel_table_path, write_panel
+from panelwright.plans.panel import QualityGateError, build_panel, gate, panel_table_path, publish_clean_panel, write_panel
 from panelwright.session import checkpoint
-from panelwright.sources.season_files import write_csv
+from panelwright.sources.season_files import read_panel_csv, write_csv
 from panelwright.sources.tables import SeasonInputs
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,20 @@ def run_panel_job(spark: SparkSession, inputs: SeasonInputs, out_root: str,
     return panel
 
 
+def run_clean_panel_job(spark: SparkSession, inputs: SeasonInputs, out_root: str,
+                        first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+    """Raw inputs to the published clean panel, saved as CSV too and read back from there.
+
+    Rows that contradict each other go to a table of their own and the rest passes the quality
+    gate first (see :func:`panelwright.plans.panel.publish_clean_panel`). The CSV folder is named
+    by the season range and must not exist yet.
+    """
+    table = panel_table_path(out_root, first, last)
+    panel = publish_clean_panel(spark, build_panel(inputs.seasons(first, last)), table)
+    write_csv(sort_panel(panel), f"{table}_csv")
+    return read_panel_csv(spark, f"{table}_csv", panel.schema)
+
+
 def warn_shuffled(features: DataFrame, spec: FeatureSpec = FEATURES) -> None:
     """Log a warning for each feature that correlates with a shuffled target."""
     for r in audit_shuffled_correlation(features, spec=spec).where("warn").collect():
@@ -62,6 +76,11 @@ def check_features(features: DataFrame, spec: FeatureSpec = FEATURES) -> DataFra
     return gate(validate_features(features, spec), "features", features)
 
 
+def feature_csv_path(out_root: str, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> str:
+    """Where the feature table of seasons ``first..last`` lives under ``out_root``."""
+    return f"{out_root.rstrip('/')}/qb_features_{first}_{last}"
+
+
 def run_feature_job(spark: SparkSession, panel: DataFrame, out_root: str,
                     first: int = FIRST_SEASON, last: int = LAST_SEASON,
                     spec: FeatureSpec = FEATURES) -> DataFrame:
@@ -71,5 +90,5 @@ def run_feature_job(spark: SparkSession, panel: DataFrame, out_root: str,
     features = checkpoint(build_features(panel, spec))
     check_features(features, spec)
     out = sort_panel(features, (spec.entity_col, spec.period_col))
-    write_csv(out, f"{out_root.rstrip('/')}/qb_features_{first}_{last}")
+    write_csv(out, feature_csv_path(out_root, first, last))
     return out

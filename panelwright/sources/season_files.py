@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwright.config import PLAYS
+from panelwright.sources.tables import SeasonInputs
 
 # Text that CSV readers conventionally treat as missing (the pandas default list).
 MISSING_TOKENS = (
@@ -176,10 +177,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def yearly_inputs(spark: SparkSession, passing: str, advanced: str, rushing: str, plays: str,
-                  years: Iterable[int]):
+                  years: Iterable[int]) -> SeasonInputs:
     """The four panel inputs from ``{year}`` path templates: three stat CSVs and the play files."""
-    from panelwright.sources.tables import SeasonInputs
-
     years = list(years)
     return SeasonInputs(
         scan_season_csv(spark, passing, years),
