@@ -129,7 +129,10 @@ def _taken(seed: int) -> tuple[Column, Column]:
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that ``mix_sources`` takes, each as often as it takes the whole document."""
-    copies = mix_sources(docs, **settings).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["taken_id"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    """The rows of ``docs`` that ``mix_sources`` takes, each as often as it takes the whole document.
+
+    Columns stay as they are. Texts without words and rows without a ``doc_id`` are not taken.
+    """
+    copies = mix_sources(docs, **settings).where("copies > 0").groupBy(F.col("doc_id").alias("__taken")).agg(F.max("copies").alias("__copies"))
+    repeated = docs.join(copies, F.col("doc_id") == F.col("__taken")).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    return repeated.select(*[f"`{c}`" for c in docs.columns])

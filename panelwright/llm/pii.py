@@ -9,13 +9,16 @@ data, so each run of such words is decoded on its own, many runs at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelwright.llm.pii_examples import EXAMPLES
 from panelwright.llm.staging import text_portions
@@ -86,10 +89,13 @@ def pattern_spans(text: str) -> list[Span]:
     return [*_emails(text), *_addresses(text), *cards, *phones]
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 14)
 def word_features(word: str) -> tuple[str, ...]:
-    """Shape features: digits as 9, letters as a, repeated letters once; and the same with runs of digits once."""
-    shape = re.sub(r"a+", "a", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word[:40])))
+    """Shape features: digits as 9, letters as a, repeated letters once; and the same with runs of digits once.
+
+    The whole word counts; of more than 20 digits in a row, 20 are written.
+    """
+    shape = re.sub(r"9{20,}", "9" * 20, re.sub(r"a+", "a", re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", word))))
     core = shape.strip(".,;:!?\"'<>")
     n = sum("0" <= c <= "9" for c in word)
     outline = re.sub(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", "a@a.a", re.sub("9+", "9", core))
@@ -198,7 +204,20 @@ def _fits(kind: str, text: str) -> bool:
     return "@" in text[1:-1]
 
 
-def _parts(kind: str, text: str, words: list[tuple[int, int]], taken: list[Span]) -> list[Span]:
+class Taken:
+    """Spans in order of their starts, with the furthest end so far, to find quickly what is free beside them."""
+
+    def __init__(self, spans: list[Span]):
+        places = sorted((s, e) for _, s, e in spans)
+        self.starts = [s for s, _ in places]
+        self.ends = list(accumulate((e for _, e in places), max))
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+
+def _parts(kind: str, text: str, words: list[tuple[int, int]], taken: Taken) -> list[Span]:
     """Cut neighbouring words of one kind into spans that pass its check and lie beside those ``taken``.
 
     As many words as possible are covered, then as few line breaks, by as few spans.
@@ -214,7 +233,7 @@ def _parts(kind: str, text: str, words: list[tuple[int, int]], taken: list[Span]
                 end -= 1
             covered, breaks, spans = best[a][0]
             rank = (covered + b - a, breaks - text.count("\n", start, end), spans - 1)
-            if rank > found[0] and _fits(kind, text[start:end]) and all(end <= s or e <= start for _, s, e in taken):
+            if rank > found[0] and _fits(kind, text[start:end]) and taken.free(start, end):
                 found = (rank, a, (kind, start, end))
         best.append(found)
     out, at = [], len(words)
@@ -242,11 +261,12 @@ def find_spans(texts: list[str], model: ShapeModel) -> list[tuple[list[Span], li
                 places[-1][1].append(m.span())
             last = signal
     added: list[list[Span]] = [[] for _ in texts]
+    taken = [Taken(spans) for spans in base]
     for (i, where), labels in zip(places, model.decode(runs)):
         cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
         for a, b in zip(cuts, cuts[1:]):
             if labels[a]:
-                added[i] += _parts(KINDS[labels[a] - 1], texts[i], where[a:b], base[i])
+                added[i] += _parts(KINDS[labels[a] - 1], texts[i], where[a:b], taken[i])
     return list(zip(base, added))
 
 
@@ -288,19 +308,22 @@ def mask(text: str, spans: Iterable[Span]) -> str:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` masked; other rows and columns stay as they are.
 
-    ``n_chars``, if there, follows the new length. Null texts stay null.
+    Only the texts pass through Python. ``n_chars``, if there, follows the new length of a masked
+    text. Null texts stay null.
     """
     model = train_shapes()
 
-    def hide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in text_portions(batches):
-            batch = batch.reset_index(drop=True)
-            found = find_spans([t or "" for t in batch["text"]], model)
-            for row, (text, (base, added)) in enumerate(zip(batch["text"], found)):
-                if base or added:
-                    batch.iat[row, batch.columns.get_loc("text")] = new = mask(text, [*base, *added])
-                    if "n_chars" in batch:
-                        batch.iat[row, batch.columns.get_loc("n_chars")] = len(new)
-            yield batch
-
-    return docs.mapInPandas(hide, docs.schema)
+    @F.pandas_udf("string")
+    def hide(texts: pd.Series) -> pd.Series:
+        out = []
+        for rows in text_portions([pd.DataFrame({"text": texts})]):
+            found = find_spans([t or "" for t in rows["text"]], model)
+            out += [t if t is None else mask(t, [*base, *added]) for t, (base, added) in zip(rows["text"], found)]
+        return pd.Series(out, dtype=object)
+
+    masked = docs.withColumn("__masked", hide("text"))
+    changed = {"text": F.col("__masked")}
+    if "n_chars" in docs.columns:
+        length = F.length("__masked").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("__masked") != F.col("text"), length).otherwise(F.col("n_chars"))
+    return masked.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])

@@ -34,19 +34,26 @@ def gram_codes(text: str) -> np.ndarray:
     return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``(a, b, c, n)``: how often each three symbols follow one another in the column ``text``."""
+def count_grams(texts: DataFrame, table=None) -> DataFrame:
+    """``(a, b, c, n)``: how often each three symbols follow one another in the column ``text``.
+
+    With ``table``, a broadcast table of ``collect_bits``, only texts whose ``slot`` is set there count.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
-            for text in batch["text"]:
+            chosen = batch["text"]
+            if table is not None:
+                chosen = chosen[bits_at(table.value, batch["slot"].to_numpy().astype(np.uint64))]
+            for text in chosen:
                 codes = gram_codes(text)
                 np.add.at(total, codes, 1)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"a": found // SYMBOLS ** 2, "b": found // SYMBOLS % SYMBOLS, "c": found % SYMBOLS, "n": total[found]})
 
-    parts = texts.where("text is not null").select("text").mapInPandas(count, "a int, b int, c int, n long")
+    columns = ["text"] if table is None else ["slot", "text"]
+    parts = texts.where("text is not null").select(*columns).mapInPandas(count, "a int, b int, c int, n long")
     return parts.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
 
 
@@ -75,13 +82,13 @@ def discounted(counts: DataFrame, context: list[str]) -> DataFrame:
                        (F.col("freed") / F.col("all")).alias("left"))
 
 
-def kneser_ney(texts: DataFrame) -> np.ndarray:
-    """Log probability of every three symbols, trained on all rows of ``texts`` (column ``text``).
+def kneser_ney(counts: DataFrame) -> np.ndarray:
+    """Log probability of every three symbols, from the ``counts`` of ``count_grams``.
 
     The lower orders count in how many contexts a symbol occurs instead of how often, and the
     lowest falls back on equal chances. Without any text all symbols are equally likely.
     """
-    three = stage_table(count_grams(texts), "gram_counts")
+    three = stage_table(counts, "gram_counts")
     two = three.groupBy("b", "c").agg(F.count("*").alias("n"))
     one = two.groupBy("c").agg(F.count("*").alias("n"))
     p1 = np.full(SYMBOLS, 1 / SYMBOLS)
@@ -122,35 +129,31 @@ def surprise(model) -> Column:
     return score("text")
 
 
-def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The column ``text`` of the documents named by ``trusted`` (trusted_id), without moving most texts.
+def count_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``count_grams`` over the documents named by ``trusted`` (trusted_id), without moving most texts.
 
     Each document has one of ``2 ** PLACE_BITS`` places by a hash of its id. Where all documents
     of a place are trusted, or none, the place decides. Only texts from the other places are
-    joined with the trusted ids.
+    joined with the trusted ids. Each stage needs one Python worker for a task, which keeps memory low.
     """
-    place = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    ids = docs.select("doc_id", place.alias("slot")).join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+    placed = docs.select("doc_id", "text", F.xxhash64("doc_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("slot"))
+    ids = placed.select("doc_id", "slot").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
     known = F.col("trusted_id").isNotNull()
     places = stage_table(ids.groupBy("slot").agg(F.every(known).alias("all"), F.some(known).alias("any")).where("any"), "trusted_places")
-    tables = docs.sparkSession.sparkContext.broadcast(
-        [collect_bits(places.where(rows), PLACE_BITS) for rows in ("all", "not all")])
-
-    def at(which: int) -> Column:
-        @F.pandas_udf("boolean")
-        def found(slots: pd.Series) -> pd.Series:
-            return pd.Series(bits_at(tables.value[which], slots.to_numpy().astype(np.uint64)))
+    sure, mixed = (docs.sparkSession.sparkContext.broadcast(collect_bits(places.where(rows), PLACE_BITS)) for rows in ("all", "not all"))
 
-        return found(place)
+    @F.pandas_udf("boolean")
+    def shared(slots: pd.Series) -> pd.Series:
+        return pd.Series(bits_at(mixed.value, slots.to_numpy().astype(np.uint64)))
 
-    docs = docs.select("doc_id", "text")
-    mixed = docs.where(at(1)).join(trusted, F.col("doc_id") == F.col("trusted_id"), "leftsemi")
-    return docs.where(at(0)).select("text").unionAll(mixed.select("text"))
+    others = placed.where(shared("slot")).join(trusted, F.col("doc_id") == F.col("trusted_id"), "leftsemi").select("text")
+    both = count_grams(placed, sure).unionAll(count_grams(stage_table(others, "shared_places")))
+    return both.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Train on the documents named by ``trusted`` (trusted_id) and score all: ``doc_id``, ``lang``, ``mean``, ``error``."""
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(trusted_texts(docs, trusted)))
+    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(count_trusted(docs, trusted)))
     return docs.select("doc_id", "lang", surprise(model).alias("s")).select("doc_id", "lang", "s.*")
 
 
@@ -189,6 +192,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.999,
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, all columns as they were."""
+    """The rows of ``docs`` that ``judge_documents`` keeps, all columns as they were.
+
+    The decision goes by ``doc_id``, so rows without one are dropped.
+    """
     kept = judge_documents(docs, labels, **settings).where("keep").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["kept_id"], "leftsemi")

@@ -186,6 +186,6 @@ def one_per_group(docs: DataFrame, **settings) -> DataFrame:
     Rows without a ``doc_id`` have no place in a group and are kept.
     """
     kept = (near_duplicate_groups(docs.where("doc_id is not null"), **settings)
-            .where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, (docs["doc_id"] == kept["kept_id"]), "left").where(
-        F.col("kept_id").isNotNull() | docs["doc_id"].isNull()).select(*[docs[c] for c in docs.columns])
+            .where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id")).distinct())
+    return docs.join(kept, (docs["doc_id"] == kept["__kept_id"]), "left").where(
+        F.col("__kept_id").isNotNull() | docs["doc_id"].isNull()).select(*[docs[c] for c in docs.columns])

@@ -262,13 +262,14 @@ def test_shards_are_raw_rows_in_slot_order(documents, scratch):
         assert open(f"{folder}/{part}", "rb").read() == b"".join(bytes(r.ids) for r in rows if r.shard == shard)
 
 
-def test_trusted_texts_are_exact_where_documents_share_places(spark, monkeypatch):
+def test_trusted_counts_are_exact_where_documents_share_places(spark, monkeypatch):
     monkeypatch.setattr(quality, "PLACE_BITS", 16)
     docs = spark.range(60000).selectExpr("id as doc_id", "string(id) as text", "1 as trusted_id").unionByName(
         spark.createDataFrame([(None, "no id", 1), (3, "3", 1), (3, None, 1)], "doc_id long, text string, trusted_id int"))
     trusted = spark.range(0, 90000, 3).toDF("trusted_id")
-    found = [r.text for r in quality.trusted_texts(docs, trusted).collect()]
-    assert sorted(found, key=str) == sorted([str(i) for i in range(0, 60000, 3)] + ["3", None], key=str)
+    found = quality.count_trusted(docs, trusted).collect()
+    want = spark.createDataFrame([(str(i),) for i in (*range(0, 60000, 3), 3)], "text string")
+    assert sorted(found) == sorted(quality.count_grams(want).collect())
 
 
 def test_quality_model_tells_junk_from_prose(spark, documents):
@@ -286,7 +287,7 @@ def test_quality_model_tells_junk_from_prose(spark, documents):
 
 def test_three_symbol_model_sums_to_one(documents):
     rng = random.Random(12)
-    table = np.exp(quality.kneser_ney(documents([(i, prose(rng, 50)) for i in range(20)]))).reshape((quality.SYMBOLS,) * 3)
+    table = np.exp(quality.kneser_ney(quality.count_grams(documents([(i, prose(rng, 50)) for i in range(20)])))).reshape((quality.SYMBOLS,) * 3)
     assert np.allclose(table.sum(2), 1, atol=1e-4)
 
 
