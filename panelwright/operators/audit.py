@@ -12,7 +12,8 @@ fatal BOOLEAN``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -383,3 +384,33 @@ def validate_features(df: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("n")).selectExpr(
         "'total_rows' AS check", "'' AS subject", "CAST(n AS DOUBLE) AS value", "false AS fatal")
     return missing.unionByName(total).unionByName(per_row).unionByName(seasons)
+
+
+def audit_feature_leakage(panel: DataFrame, build: Callable[[DataFrame, FeatureSpec], DataFrame],
+                          spec: FeatureSpec = FEATURES) -> DataFrame:
+    """Find features that draw on later periods, by working each one out again without them.
+
+    ``build`` adds the feature columns to every row of a panel. It runs once over the whole panel
+    and once over copies of each entity's rows, one copy for each of its periods with the rows up
+    to then. Rows with a valid target are compared. One row for each feature: ``n_rows`` compared,
+    ``n_changed``, and ``leaks``. Nulls equal each other, and doubles may differ by a relative 1e-9.
+
+    An entity has few periods, so the copies stay a small multiple of the panel.
+    """
+    entity, period = ident(spec.entity_col), ident(spec.period_col)
+    order = [c for c in [*spec.tie_break_cols, *panel.columns] if c in panel.columns and c not in (spec.entity_col, spec.period_col)]
+    w = f"PARTITION BY {entity} ORDER BY " + ", ".join(f"{ident(c)} ASC NULLS FIRST" for c in [spec.period_col, *dict.fromkeys(order)])
+    rows = panel.where(F.col(spec.entity_col).isNotNull()).selectExpr("*", f"row_number() OVER ({w}) AS __row")
+    whole = build(rows, spec).where("valid_target")
+    features = feature_columns(whole, rows.columns, spec)
+    times = rows.selectExpr(f"{entity} AS __of", f"{period} AS __until").distinct()
+    copies = (rows.join(times, (F.col(spec.entity_col) == F.col("__of")) & (F.col(spec.period_col) <= F.col("__until")))
+                  .withColumn("__copy", F.struct("__of", "__until")).drop("__of"))
+    again = build(copies, replace(spec, entity_col="__copy")).where(F.col(spec.period_col) == F.col("__until"))
+    old = whole.selectExpr(f"{entity} AS __of", "__row", *[f"CAST({ident(c)} AS DOUBLE) AS a{i}" for i, c in enumerate(features)])
+    new = again.selectExpr(f"{entity} AS __of", "__row", *[f"CAST({ident(c)} AS DOUBLE) AS b{i}" for i, c in enumerate(features)])
+    changed = [f"named_struct('feature', {_lit(c)}, 'n_rows', count(1), 'n_changed', count_if(NOT (a{i} <=> b{i} OR coalesce("
+               f"abs(a{i}) < double('inf') AND abs(b{i}) < double('inf') AND abs(a{i} - b{i}) <= 1e-9D * greatest(abs(a{i}), abs(b{i})), false))))"
+               for i, c in enumerate(features)]
+    found = old.join(new, ["__of", "__row"]).agg(F.expr("array(" + ", ".join(changed) + ")").alias("r"))
+    return found.selectExpr("inline(r)").withColumn("leaks", F.col("n_changed") > 0)

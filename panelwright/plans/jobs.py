@@ -10,6 +10,7 @@ validators checkpoint the table they read several times, and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON
 from panelwright.operators import aggregate as A
@@ -26,7 +27,7 @@ from panelwright.operators import reports as S
 from panelwright.plans.panel import build_panel as _build_panel
 from panelwright.plans.panel import publish_clean_panel as _publish_clean_panel
 from panelwright.plans.panel import split_contested
-from panelwright.plans.training import run_panel_job, warn_shuffled
+from panelwright.plans.training import check_names, run_panel_job, warn_shuffled
 from panelwright.session import checkpoint, job_folder, shared_folder
 from panelwright.sources import versioned
 from panelwright.sources.tables import read_table, season_tables
@@ -427,3 +428,23 @@ def project_next_season(spark: SparkSession, root: str) -> DataFrame:
 def walk_forward_projections(spark: SparkSession, root: str) -> DataFrame:
     """Next-season stats projected for every player season from what was known at the time."""
     return M.walk_forward_projections(_stable(_clean_panel(spark, root)))
+
+
+def audit_feature_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """For every feature, on how many rows it changes when later seasons are left out."""
+    panel = _stable(_panel(spark, root))
+    check_names(X.build_features(panel))
+    return V.audit_feature_leakage(panel, X.add_feature_columns)
+
+
+def panel_version_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Save the panel season by season, keep the newest three versions and count their rows."""
+    panel = _stable(_panel(spark, root))
+    table = versioned.NewTable(spark, job_folder(spark, "qb_panel"))
+    for season in sorted(r[0] for r in panel.select("season").distinct().collect()):
+        table.commit(panel.where(F.col("season") == season), "season", replace=[season])
+    counts = spark.createDataFrame([], "versions_back bigint, season int, n_rows bigint")
+    for back, version in enumerate(reversed(table.keep_latest(3) if versioned.exists(spark, table.root) else [])):
+        rows = versioned.read(spark, table.root, version=version).groupBy("season").agg(F.count("*").alias("n_rows"))
+        counts = counts.unionAll(rows.select(F.lit(back).cast("long"), "season", "n_rows"))
+    return counts

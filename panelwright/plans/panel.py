@@ -132,7 +132,7 @@ def accepted_seasons(fresh: DataFrame, table_root: str, seasons: Iterable[int])
                  {"unmatched": PANEL_GATE.unmatched_limit_pct})
             accepted.append(season)
         except QualityGateError as err:
-            log.error("%s; season %d keeps its earlier rows", err, season)
+            log.error("%s in season %d", err, season)
     return accepted
 
 

@@ -32,20 +32,19 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict] | None:
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all commits of the table at ``root``, oldest first; empty without a table."""
     jvm, fs = _fs(spark, root)
     cdir = jvm.org.apache.hadoop.fs.Path(f"{root}/{_COMMITS}")
     if not fs.exists(cdir):
-        return None
-    numbers = []
-    for status in fs.listStatus(cdir):
-        name = status.getPath().getName()
-        if name.endswith(".json") and name[:-5].isdigit():
-            numbers.append(int(name[:-5]))
-    if not numbers:
-        return None
-    n = max(numbers)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root}/{_COMMITS}/{n:020d}.json"))
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(cdir)]
+    return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+
+def _read_commit(spark: SparkSession, root: str, number: int) -> dict:
+    jvm, fs = _fs(spark, root)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root}/{_COMMITS}/{number:020d}.json"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []
     line = reader.readLine()
@@ -53,7 +52,12 @@ def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict] | None:
         lines.append(line)
         line = reader.readLine()
     reader.close()
-    return n, json.loads("\n".join(lines))
+    return json.loads("\n".join(lines))
+
+
+def _latest_commit(spark: SparkSession, root: str) -> tuple[int, dict] | None:
+    numbers = versions(spark, root)
+    return (numbers[-1], _read_commit(spark, root, numbers[-1])) if numbers else None
 
 
 def exists(spark: SparkSession, root: str) -> bool:
@@ -70,13 +74,13 @@ def _key(cols: list[str], value: object) -> str:
     return "/".join(f"{c}={v}" for c, v in zip(cols, values))
 
 
-def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = None) -> DataFrame:
+def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
     """The committed table, optionally only some partitions; raises if none exists.
 
     ``partitions`` lists partition values: plain values for one partition column, tuples
-    for several.
+    for several. ``version`` reads an earlier commit by its number.
     """
-    found = _latest_commit(spark, root)
+    found = _latest_commit(spark, root) if version is None else (version, _read_commit(spark, root, version))
     if found is None:
         raise FileNotFoundError(f"no committed table at {root}")
     _, commit = found
@@ -168,3 +172,44 @@ def compact(spark: SparkSession, root: str) -> int:
     if found is None:
         raise FileNotFoundError(f"no committed table at {root}")
     return commit(spark, read(spark, root), root, found[1]["partition_cols"])
+
+
+class NewTable:
+    """A versioned table that this run makes, and whose old versions it may therefore remove.
+
+    Only commits made through this object are ever deleted, so ``root`` must not hold a table yet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        if exists(spark, root):
+            raise ValueError(f"{root} already holds a table")
+        self.spark, self.root = spark, root
+        self._folders: dict[int, set[str]] = {}
+
+    def commit(self, df: DataFrame, partition_cols: str | Sequence[str], replace: Iterable[object] | None = None) -> int:
+        """Like :func:`commit`."""
+        number = commit(self.spark, df, self.root, partition_cols, replace)
+        parts = _read_commit(self.spark, self.root, number)["parts"].values()
+        self._folders[number] = {f for f in parts if f.startswith(f"{_DATA}/{number:020d}-")}
+        return number
+
+    def keep_latest(self, keep: int = 3) -> list[int]:
+        """Remove all but the newest ``keep`` versions and every data folder that none of those uses.
+
+        Old commit files go first, so a version that can still be read always has its data.
+        Returns the numbers of the versions kept.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must stay")
+        jvm, fs = _fs(self.spark, self.root)
+        numbers = versions(self.spark, self.root)
+        kept = numbers[-keep:]
+        used = {f for n in kept for f in _read_commit(self.spark, self.root, n)["parts"].values()}
+        for number in numbers[:-keep]:
+            if number in self._folders:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_COMMITS}/{number:020d}.json"), False)
+        for number, folders in self._folders.items():
+            for folder in folders - used:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}"), True)
+            self._folders[number] = folders & used
+        return kept
