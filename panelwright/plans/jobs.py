@@ -9,10 +9,12 @@ validators checkpoint the table they read several times, and
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON
+from panelwright.config import FEATURES, FIRST_SEASON, LAST_SEASON, PANEL_GATE
 from panelwright.operators import aggregate as A
 from panelwright.operators import audit as V
 from panelwright.operators import clean as C
@@ -24,6 +26,7 @@ from panelwright.operators import model as M
 from panelwright.operators import plays as P
 from panelwright.operators import ranking as R
 from panelwright.operators import reports as S
+from panelwright.plans.panel import QualityGateError, gate
 from panelwright.plans.panel import build_panel as _build_panel
 from panelwright.plans.panel import publish_clean_panel as _publish_clean_panel
 from panelwright.plans.panel import split_contested
@@ -32,6 +35,8 @@ from panelwright.session import checkpoint, job_folder, shared_folder
 from panelwright.sources import versioned
 from panelwright.sources.tables import read_table, season_tables
 
+log = logging.getLogger(__name__)
+
 
 def _plays(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "plays")
@@ -54,6 +59,15 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return X.build_features(_panel(spark, root))
 
 
+def _judged(report: DataFrame, what: str, limits: dict[str, float] | None = None) -> DataFrame:
+    """The report after the quality gate has judged it; a fatal finding fails the gate, not the report."""
+    try:
+        return gate(report, what, limits=limits)
+    except QualityGateError as err:
+        log.error("%s", err)
+        return err.report
+
+
 def _stable(df: DataFrame) -> DataFrame:
     """Checkpoint a table that a report reads several times (to the shared checkpoint
     folder), so its branches read stored rows instead of recomputing the plan each."""
@@ -338,8 +352,8 @@ def audit_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_panel(spark: SparkSession, root: str) -> DataFrame:
-    """All panel findings in report form."""
-    return V.validate_panel(_stable(_panel(spark, root)))
+    """All panel findings in report form, judged by the quality gate; a failure is logged."""
+    return _judged(V.validate_panel(_stable(_panel(spark, root))), "panel", {"unmatched": PANEL_GATE.unmatched_limit_pct})
 
 
 def rate_features(spark: SparkSession, root: str) -> DataFrame:
@@ -413,10 +427,15 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
-    """All feature-table findings in report form; logs features that correlate with shuffled targets."""
+    """All feature-table findings in report form, judged by the quality gate; a failure is logged.
+
+    Raises if a feature bears the name of a target's source stat, and logs features that correlate
+    with shuffled targets.
+    """
     features = _stable(_features(spark, root))
+    check_names(features)
     warn_shuffled(features)
-    return V.validate_features(features)
+    return _judged(V.validate_features(features), "features")
 
 
 def project_next_season(spark: SparkSession, root: str) -> DataFrame:
