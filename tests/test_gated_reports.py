@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.operators import audit as V
 from panelwright.operators import clean as C
@@ -14,7 +15,8 @@ from panelwright.plans import jobs
 def panel(spark):
     rows = [(2018, "A", 101.0, 0.5, "00-1", 300), (2018, "B", None, 3.5, None, None), (2019, "A", -0.5, -3.0, "00-1", 900),
             (2019, "C", 100.0, None, None, None), (2019, "C", 0.0, -3.01, "00-2", 0)]
-    return spark.createDataFrame(rows, "season int, player string, cmp_pct double, qb_epa_mean double, passer_player_id string, n_dropbacks bigint")
+    names = "season int, player string, cmp_pct double, qb_epa_mean double, passer_player_id string, n_dropbacks bigint"
+    return spark.createDataFrame(rows, names).withColumn("pfr_id", F.lower("player"))
 
 
 def rows_of(df, *columns):
