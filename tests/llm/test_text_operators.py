@@ -285,12 +285,6 @@ def test_quality_model_tells_junk_from_prose(spark, documents):
     assert sum(r.keep for r in quality.judge_documents(documents(rows), labels.limit(0)).collect()) == 440
 
 
-def test_three_symbol_model_sums_to_one(documents):
-    rng = random.Random(12)
-    table = np.exp(quality.kneser_ney(quality.count_grams(documents([(i, prose(rng, 50)) for i in range(20)])))).reshape((quality.SYMBOLS,) * 3)
-    assert np.allclose(table.sum(2), 1, atol=1e-4)
-
-
 def slow_repeats(texts, length):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i:i + length] for b in data for i in range(len(b) - length + 1))
