@@ -147,9 +147,9 @@ def log_probabilities(grams: DataFrame, model: list[DataFrame]) -> DataFrame:
 
 
 def frequent_grams(counts: DataFrame, model: list[DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and log probabilities of frequent n-grams, each at the place that its key's first bits name.
+    """Keys and log probabilities of the n-grams most frequent in ``counts``, each at the place that its key's first bits name.
 
-    The most frequent n-gram of each of ``2 ** HOT_BITS`` groups is chosen; the size is fixed.
+    They come from all texts to score, because junk repeats n-grams that trusted text lacks. The most frequent n-gram of each of ``2 ** HOT_BITS`` groups is chosen; the size is fixed.
     """
     group = F.xxhash64("gram").bitwiseAND(F.lit((1 << HOT_BITS) - 1))
     chosen = counts.groupBy(group.alias("group")).agg(F.max(F.struct("n", "gram")).alias("top")).select("top.gram", "top.n")
@@ -171,7 +171,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     counts = stage_table(count_trusted(docs, trusted), "gram_counts")
     model = train(counts)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(counts, model))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(count_grams(docs), model))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, values = frequent.value
