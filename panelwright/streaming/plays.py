@@ -28,8 +28,20 @@ from panelwright.operators.plays import upsert_latest_versions
 from panelwright.sources import versioned
 
 
-def play_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
+#: Micro-batches in which a stream takes the files that wait for it when it starts, at most.
+BACKLOG_BATCHES = 8
+
+
+def play_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, at most ``files_per_batch`` files per micro-batch.
+
+    By default the files now in ``folder`` make at most ``BACKLOG_BATCHES`` micro-batches. Each one
+    starts several jobs and rewrites the weeks or seasons it touches, however few rows it brings, so
+    with batches of a fixed size the time to catch up would grow with the square of the backlog.
+    """
+    if files_per_batch is None:
+        waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        files_per_batch = max(1, -(-waiting // BACKLOG_BATCHES))
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 

@@ -1,6 +1,7 @@
 import os
 import shutil
 
+from compare import compare
 from panelwright.operators import aggregate as A
 from panelwright.sources import versioned
 from panelwright.streaming import plays as S
@@ -37,3 +38,21 @@ def test_season_stats_survive_a_restart(spark, sf001, scratch):
         "OR NOT (g.qb_epa_mean <=> w.qb_epa_mean OR abs(g.qb_epa_mean - w.qb_epa_mean) < 1e-9) "
         "OR NOT (g.pressure_rate <=> w.pressure_rate OR abs(g.pressure_rate - w.pressure_rate) < 1e-9)")
     assert bad.count() == 0, bad.collect()
+
+
+def _catch_up(spark, sf001, scratch, job):
+    """Run ``job`` over 40 waiting files; returns the plays and the table, made in a few batches."""
+    plays = _feed(spark, sf001, f"{scratch}/feed", 40)
+    job(S.play_stream(spark, f"{scratch}/feed", plays.schema), f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
+    assert 1 < len(versioned.versions(spark, f"{scratch}/table")) <= S.BACKLOG_BATCHES
+    return plays, versioned.read(spark, f"{scratch}/table")
+
+
+def _same(got, want):
+    diff = compare([tuple(r) for r in got.collect()], got.columns, [tuple(r) for r in want.collect()], want.columns)
+    assert diff is None, diff
+
+
+def test_season_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
+    plays, got = _catch_up(spark, sf001, scratch, S.stream_passer_season_stats)
+    _same(got, A.passer_season_stats(plays))
