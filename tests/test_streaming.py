@@ -56,3 +56,8 @@ def _same(got, want):
 def test_season_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
     plays, got = _catch_up(spark, sf001, scratch, S.stream_passer_season_stats)
     _same(got, A.passer_season_stats(plays))
+
+
+def test_week_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
+    plays, got = _catch_up(spark, sf001, scratch, S.stream_passer_week_stats)
+    _same(got, A.passer_week_stats(plays))
