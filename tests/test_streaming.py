@@ -3,6 +3,7 @@ import shutil
 
 from compare import compare
 from panelwright.operators import aggregate as A
+from panelwright.operators.plays import latest_play_versions
 from panelwright.sources import versioned
 from panelwright.streaming import plays as S
 
@@ -61,3 +62,8 @@ def test_season_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
 def test_week_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
     plays, got = _catch_up(spark, sf001, scratch, S.stream_passer_week_stats)
     _same(got, A.passer_week_stats(plays))
+
+
+def test_play_versions_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
+    plays, got = _catch_up(spark, sf001, scratch, S.stream_latest_play_versions)
+    _same(got, latest_play_versions(plays))
