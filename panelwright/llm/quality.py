@@ -3,8 +3,8 @@
 The model predicts each character from the ``ORDER - 1`` before it. Its n-grams stay in tables
 sharded by context and grow with the trusted text. Documents look n-grams up by joins with these
 shards. Only the most frequent n-grams, at most ``2 ** HOT_BITS`` of them, are also sent to every
-executor with their finished probabilities: that settles most characters where the text is read,
-so only rarer n-grams are shuffled. What a document scores does not depend on that number.
+executor with their finished probabilities: that settles nearly all characters where the text is
+read, so only rarer n-grams are shuffled. What a document scores does not depend on that number.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelwright.llm.staging import bits_at, collect_bits, stage_table, text_portions
 
 #: Characters in the longest n-grams.
 ORDER = 5
-#: Most n-grams that executors hold, as a power of two.
-HOT_BITS = 19
+#: Places in the table of n-grams that executors hold, as a power of two; one takes 12 bytes.
+HOT_BITS = 22
 #: Equal chances over all code points, below the lowest order.
 FLOOR = 1 / 0x110000
 #: Size of the tables that tell trusted documents by a hash of their id, as a power of two. In
@@ -57,29 +58,49 @@ def read_grams(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, starts, _keys(np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64))[starts]
 
 
-def count_grams(texts: DataFrame, table=None) -> DataFrame:
-    """``(gram, n)``: how often each n-gram occurs in the column ``text``.
+@F.pandas_udf(T.LongType())
+def gram_key(grams: pd.Series) -> pd.Series:
+    """The key that ``read_grams`` gives each n-gram, as a signed number."""
+    points = np.frombuffer("".join(grams).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return pd.Series((points.reshape(-1, ORDER) @ _FACTORS).view(np.int64))
 
-    With ``table``, a broadcast table of ``collect_bits``, only texts whose ``slot`` is set there count.
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``(gram, n)``: how often each n-gram occurs in the column ``text``."""
+    return _count_chosen(texts).select("gram", "n")
+
+
+def _count_chosen(texts: DataFrame, table=None) -> DataFrame:
+    """``(gram, n, every)``: ``every`` counts all texts, and ``n`` those whose ``slot`` is set in ``table``.
+
+    ``table`` is a broadcast table of ``collect_bits``; without it ``n`` counts all texts too. ``n`` is exact. ``every`` only ranks n-grams, so it leaves
+    out those that a portion of the text holds once and ``n`` does not count: most are rare.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_portions(batches, PORTION):
-            chosen = batch["text"]
+            joined, starts, keys = read_grams(list(batch["text"]))
+            _, first, which, every = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            n = every
             if table is not None:
-                chosen = chosen[bits_at(table.value, batch["slot"].to_numpy().astype(np.uint64))]
-            joined, starts, keys = read_grams(list(chosen))
-            _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            grams = pd.Series([joined[i:i + ORDER] for i in starts[first].tolist()], dtype=object)
-            yield pd.DataFrame({"gram": grams, "n": n})
+                chosen = bits_at(table.value, batch["slot"].to_numpy().astype(np.uint64))
+                n = np.bincount(which[np.repeat(chosen, [len(t) for t in batch["text"]])], minlength=len(first))
+            used = (n > 0) | (every > 1)
+            grams = pd.Series([joined[i:i + ORDER] for i in starts[first[used]].tolist()], dtype=object)
+            yield pd.DataFrame({"gram": grams, "n": n[used], "every": every[used]})
 
     columns = ["text"] if table is None else ["slot", "text"]
-    parts = texts.where("text is not null").select(*columns).mapInPandas(count, "gram string, n long")
-    return parts.groupBy("gram").agg(F.sum("n").alias("n"))
+    parts = texts.where("text is not null").select(*columns).mapInPandas(count, "gram string, n long, every long")
+    return parts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("every").alias("every"))
 
 
 def count_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``count_grams`` over the documents named by ``trusted`` (trusted_id), without moving most texts.
+    """``count_grams`` over the documents named by ``trusted`` (trusted_id)."""
+    return count_documents(docs, trusted).where("n > 0").select("gram", "n")
+
+
+def count_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(gram, n, every)`` in one pass: ``n`` as in ``count_trusted``, ``every`` over all documents, without moving most texts.
 
     Each document has one of ``2 ** PLACE_BITS`` places by a hash of its id. Where all documents
     of a place are trusted, or none, the place decides. Only texts from the other places are
@@ -96,8 +117,8 @@ def count_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return pd.Series(bits_at(mixed.value, slots.to_numpy().astype(np.uint64)))
 
     others = placed.where(shared("slot")).join(trusted, F.col("doc_id") == F.col("trusted_id"), "leftsemi").select("text")
-    both = count_grams(placed, sure).unionAll(count_grams(stage_table(others, "shared_places")))
-    return both.groupBy("gram").agg(F.sum("n").alias("n"))
+    more = count_grams(stage_table(others, "shared_places")).select("gram", "n", F.lit(0).cast("long").alias("every"))
+    return _count_chosen(placed, sure).unionAll(more).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("every").alias("every"))
 
 
 def discounted(counts: DataFrame) -> DataFrame:
@@ -149,17 +170,17 @@ def log_probabilities(grams: DataFrame, model: list[DataFrame]) -> DataFrame:
 def frequent_grams(counts: DataFrame, model: list[DataFrame]) -> tuple[np.ndarray, np.ndarray]:
     """Keys and log probabilities of the n-grams most frequent in ``counts``, each at the place that its key's first bits name.
 
-    They come from all texts to score, because junk repeats n-grams that trusted text lacks. The most frequent n-gram of each of ``2 ** HOT_BITS`` groups is chosen; the size is fixed.
+    They come from all texts to score (``every``), because junk repeats n-grams that trusted text lacks. Each
+    of the ``2 ** HOT_BITS`` places holds the most frequent of its n-grams; the size is fixed.
     """
-    group = F.xxhash64("gram").bitwiseAND(F.lit((1 << HOT_BITS) - 1))
-    chosen = counts.groupBy(group.alias("group")).agg(F.max(F.struct("n", "gram")).alias("top")).select("top.gram", "top.n")
-    found = log_probabilities(chosen, model).toArrow().sort_by("n")
-    keys, values = np.zeros(8 << HOT_BITS, np.uint64), np.zeros(8 << HOT_BITS, np.float32)
-    if len(found):
-        points = found["gram"].to_numpy().astype(f"U{ORDER}").view(np.uint32).astype(np.uint64)
-        each = _keys(points)[::ORDER]
-        at = each >> np.uint64(61 - HOT_BITS)
-        keys[at], values[at] = each, found["logp"].to_numpy()
+    place = F.shiftrightunsigned(gram_key("gram"), 64 - HOT_BITS)
+    chosen = counts.groupBy(place.alias("place")).agg(F.max(F.struct("every", "gram")).alias("top")).select("top.gram")
+    found = log_probabilities(chosen, model).select(gram_key("gram").alias("key"), F.col("logp").cast("float")).toArrow()
+    keys, values = np.zeros(1 << HOT_BITS, np.uint64), np.zeros(1 << HOT_BITS, np.float32)
+    keys[0] = np.iinfo(np.uint64).max  # an empty place holds a key of another place
+    each = found["key"].to_numpy().view(np.uint64)
+    at = each >> np.uint64(64 - HOT_BITS)
+    keys[at], values[at] = each, found["logp"].to_numpy()
     return keys, values
 
 
@@ -169,16 +190,16 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``lang`` and the ``mean`` negative log probability of the text's characters
     with its standard ``error``; both are null for texts without characters.
     """
-    counts = stage_table(count_trusted(docs, trusted), "gram_counts")
-    model = train(counts)
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(count_grams(docs), model))
+    counts = stage_table(count_documents(docs, trusted), "gram_counts")
+    model = train(counts.where("n > 0").select("gram", "n"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(counts, model))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, values = frequent.value
         for batch in text_portions(batches, PORTION):
             texts = batch["text"].fillna("").tolist()
             joined, starts, keys = read_grams(texts)
-            at = keys >> np.uint64(61 - HOT_BITS)
+            at = keys >> np.uint64(64 - HOT_BITS)
             hit = known[at] == keys
             each = np.where(hit, values[at], 0).astype(np.float64)
             sizes = np.array([len(t) for t in texts])

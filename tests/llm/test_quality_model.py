@@ -68,6 +68,15 @@ def test_scores_match_a_plain_model_however_many_grams_executors_hold(spark, doc
             assert a == (b if b[0] is None else pytest.approx(b, abs=1e-4))
 
 
+def test_executors_hold_nearly_all_grams_that_fit(spark, documents):
+    rng = random.Random(5)
+    docs = documents([(i, "".join(rng.choice("abcdefgh") for _ in range(400))) for i in range(200)])
+    counts = quality.count_documents(docs, spark.range(100).toDF("trusted_id")).cache()
+    keys, values = quality.frequent_grams(counts, quality.train(counts.where("n > 0").select("gram", "n")))
+    held = (values < 0).sum()
+    assert 0.95 * counts.count() < held <= counts.count() and len(keys) == 1 << quality.HOT_BITS
+
+
 def test_next_characters_share_one(spark, documents):
     rng = random.Random(12)
     texts = documents([(i, "".join(rng.choice("abc ") for _ in range(80))) for i in range(20)])
