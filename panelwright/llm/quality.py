@@ -73,8 +73,9 @@ def count_grams(texts: DataFrame) -> DataFrame:
 def _count_chosen(texts: DataFrame, table=None) -> DataFrame:
     """``(gram, n, every)``: ``every`` counts all texts, and ``n`` those whose ``slot`` is set in ``table``.
 
-    ``table`` is a broadcast table of ``collect_bits``; without it ``n`` counts all texts too. ``n`` is exact. ``every`` only ranks n-grams, so it leaves
-    out those that a portion of the text holds once and ``n`` does not count: most are rare.
+    ``table`` is a broadcast table of ``collect_bits``; without it ``n`` counts all texts too.
+    ``n`` is exact. ``every`` only ranks n-grams, so it leaves out those that a portion of the text
+    holds once and ``n`` does not count: most are rare.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
