@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -104,6 +105,22 @@ def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = N
     return out.select(*[f"`{f.name}`" for f in schema.fields])
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, writers: int = 100) -> Iterator[None]:
+    """Let partitioned writes of the session keep up to ``writers`` files open in each task.
+
+    Otherwise a task first sorts all its rows by partition, and its memory grows with them. A task
+    that meets more partitions than ``writers`` sorts only the rows that are left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, writers)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str | Sequence[str],
            replace: Iterable[object] | None = None, max_records_per_file: int = 5_000_000) -> int:
     """Write ``df`` and commit it; returns the new commit number.
@@ -116,7 +133,8 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
     The rows are rebalanced on the partition columns before writing (the ``REBALANCE``
     hint): adaptive execution merges small partitions, so a folder gets few files, and
     splits large ones, so a partition value with a large share of the rows is still
-    written by many tasks. ``max_records_per_file`` bounds each file.
+    written by many tasks. ``max_records_per_file`` bounds each file. Tasks write their rows
+    as they come, without sorting them by partition.
     """
     jvm, fs = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
@@ -131,9 +149,10 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
             old_parts.pop(_key(cols, value), None)
 
     write_id = f"{_DATA}/{number:020d}-{uuid.uuid4().hex}"
-    (df.hint("rebalance", *cols).write.mode("errorifexists")
-       .option("maxRecordsPerFile", max_records_per_file)
-       .partitionBy(*cols).parquet(f"{root}/{write_id}"))
+    with unsorted_writes(df.sparkSession):
+        (df.hint("rebalance", *cols).write.mode("errorifexists")
+           .option("maxRecordsPerFile", max_records_per_file)
+           .partitionBy(*cols).parquet(f"{root}/{write_id}"))
     # Partition folders nest one level per partition column.
     level = [""]
     for c in cols:

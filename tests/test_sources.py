@@ -97,3 +97,16 @@ def test_union_seasons_aligns_by_name(spark):
     b = spark.createDataFrame([("2", 2020, "y", "5")], "yds string, season int, player string, att string")
     got = sorted(tuple(r) for r in SF.union_seasons([a, b]).select("season", "player", "yds", "att").collect())
     assert got == [(2019, "x", "1", None), (2020, "y", "2", "5")]
+
+
+def test_commit_writes_partitions_without_sorting_rows(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(3000).selectExpr("id", "CAST(2018 + id % 3 AS INT) AS season")
+    versioned.commit(spark, rows, f"{scratch}/table", "season")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert spark.conf.get(setting) == before
+    back = versioned.read(spark, f"{scratch}/table")
+    assert back.count() == 3000 and not rows.exceptAll(back).count()
