@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -106,19 +106,22 @@ def read(spark: SparkSession, root: str, partitions: Iterable[object] | None = N
 
 
 @contextmanager
-def unsorted_writes(spark: SparkSession, writers: int = 100) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession, writers: int = 100) -> AbstractContextManager[None]:
     """Let partitioned writes of the session keep up to ``writers`` files open in each task.
 
     Otherwise a task first sorts all its rows by partition, and its memory grows with them. A task
     that meets more partitions than ``writers`` sorts only the rows that are left.
     """
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, writers)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", writers)
 
 
 def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str | Sequence[str],
@@ -149,7 +152,9 @@ def commit(spark: SparkSession, df: DataFrame, root: str, partition_cols: str |
             old_parts.pop(_key(cols, value), None)
 
     write_id = f"{_DATA}/{number:020d}-{uuid.uuid4().hex}"
-    with unsorted_writes(df.sparkSession):
+    # Streams with state turn adaptive execution off, and Spark then ignores the hint: every task
+    # would write a small file for each partition. The stateful part is planned before this.
+    with unsorted_writes(df.sparkSession), _setting(df.sparkSession, "spark.sql.adaptive.enabled", True):
         (df.hint("rebalance", *cols).write.mode("errorifexists")
            .option("maxRecordsPerFile", max_records_per_file)
            .partitionBy(*cols).parquet(f"{root}/{write_id}"))

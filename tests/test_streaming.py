@@ -67,3 +67,15 @@ def test_week_stats_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
 def test_play_versions_take_a_long_backlog_in_few_batches(spark, sf001, scratch):
     plays, got = _catch_up(spark, sf001, scratch, S.stream_latest_play_versions)
     _same(got, latest_play_versions(plays))
+
+
+def test_running_aggregates_are_written_in_few_files(spark, scratch):
+    plays = spark.range(4000).selectExpr(
+        "CAST(2018 + id % 4 AS INT) AS season", "CAST(1 + id % 5 AS INT) AS week", "CAST(id % 300 AS STRING) AS passer_player_id",
+        "'J.Doe' AS passer_player_name", "1.0D AS qb_dropback", "CAST(id AS DOUBLE) AS qb_epa", "1.0D AS cpoe", "true AS was_pressure")
+    plays.write.parquet(f"{scratch}/feed")
+    S.stream_passer_week_stats(S.play_stream(spark, f"{scratch}/feed", plays.schema, 100),
+                               f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
+    got = versioned.read(spark, f"{scratch}/table")
+    assert len(got.inputFiles()) == 4  # one for each season, not one for each season and task
+    _same(got, A.passer_week_stats(plays))
